@@ -138,25 +138,22 @@ def two_year_trends(history: DataFrame, universe_one: DataFrame, run_ts: dt.date
     return tr.fit_trends(cleaned, "_x", run_ts)
 
 
-def model_runs(bars: DataFrame) -> DataFrame:
+def model_runs(bars: DataFrame, start_mark: dt.date | None = None) -> DataFrame:
     """Per load run: its stamp as model_date and the history's greatest date after it."""
-    marks = loads.run_marks(bars)
-    as_of = F.greatest(F.col("run_last_date"), F.coalesce(F.col("mark"), F.col("run_last_date")))
-    return marks.select(F.col("refresh_date").alias("model_date"), as_of.alias("as_of"))
+    return loads.run_marks(bars, start_mark).select(F.col("refresh_date").alias("model_date"), "as_of")
 
 
-def replay_trend_runs(bars: DataFrame, universe_one: DataFrame, days: int = TREND_DAYS,
-                      min_rows: int = MIN_ROWS) -> DataFrame:
-    """The results history a refit after every load run would produce, in one plan.
+def fit_model_runs(history: DataFrame, runs: DataFrame, universe_one: DataFrame,
+                   days: int = TREND_DAYS, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Trend runs for many (model_date, as_of) pairs over one history, in one plan.
 
-    After run b the history's greatest date is its as-of date, and (because later runs only
-    add later dates) its trailing window equals the final history's rows in that date range.
-    So each distinct as-of date is gated and fitted once, in a plan grouped by as-of date,
-    and the fits are attached to every run that ended at it. Each history row takes part in
-    the windows of the passing as-of dates at most ``days`` days after it.
+    The history must hold every load run up to the latest model_date. After run b the
+    history's greatest date is its as-of date, and because later runs only add later dates,
+    b's trailing window equals the history's rows in that date range. So each distinct as-of
+    date is gated and fitted once, in a plan grouped by as-of date, and the fits are attached
+    to every run that ended at it. Each history row joins the windows of the passing as-of
+    dates at most ``days`` days after it.
     """
-    history = loads.load_history(bars)
-    runs = model_runs(bars)
     per_day = history.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
     gates = (runs.select("as_of").distinct()
              .join(per_day, F.col("as_of") == F.col("date"), "left")
@@ -166,10 +163,16 @@ def replay_trend_runs(bars: DataFrame, universe_one: DataFrame, days: int = TREN
     windows = history.join(window_days, "date")
     cleaned = tr.clean_window(windows, universe_one, by=["as_of"])
     fits = tr.fit_trends(cleaned, "date_order", F.lit(None).cast("timestamp"), by=["as_of"])
-    fits = fits.drop("model_date").join(sized_broadcast(runs), "as_of")
+    fits = fits.drop("model_date").join(sized_broadcast(runs.select("model_date", "as_of")), "as_of")
     return fits.select(*schemas.TREND_COLUMNS)
 
 
+def replay_trend_runs(bars: DataFrame, universe_one: DataFrame, days: int = TREND_DAYS,
+                      min_rows: int = MIN_ROWS) -> DataFrame:
+    """The results history a refit after every load run would produce."""
+    return fit_model_runs(loads.load_history(bars), model_runs(bars), universe_one, days, min_rows)
+
+
 # ---------------------------------------------------------------- nightly refresh
 
 def refresh_side_feeds(store: TableStore, payloads: DataFrame, rating_events: DataFrame,

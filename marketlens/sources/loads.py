@@ -23,21 +23,31 @@ from marketlens.sources.schemas import HISTORY_COLUMNS
 EARLIEST = F.lit("0001-01-01").cast("date")
 
 
-def run_marks(bars: DataFrame) -> DataFrame:
-    """One row per load run: its greatest date and the high-water mark before it."""
+def run_marks(bars: DataFrame, start_mark: dt.date | None = None) -> DataFrame:
+    """One row per load run: its greatest date, the high-water mark before it and after it.
+
+    ``start_mark`` is the history's greatest date before the first of these runs (None for
+    an empty history).
+    """
     runs = bars.groupBy("refresh_date").agg(F.max("date").alias("run_last_date"))
     # One row per load run (a nightly schedule), so this ordered window is small.
     before = Window.orderBy("refresh_date").rowsBetween(Window.unboundedPreceding, -1)
-    return runs.withColumn("mark", F.max("run_last_date").over(before))
+    start = F.lit(start_mark).cast("date")
+    runs = runs.withColumn("mark", F.greatest(F.max("run_last_date").over(before), start))
+    return runs.withColumn("as_of", F.greatest("mark", "run_last_date"))
 
 
-def load_history(bars: DataFrame) -> DataFrame:
+def load_history(bars: DataFrame, start_mark: dt.date | None = None,
+                 max_runs: int | None = None) -> DataFrame:
     """Replays every run with the global high-water-mark rule; nine history columns.
 
-    From the first run every row is kept; from later runs only rows dated after the mark, so
-    late, re-delivered and missed bars are dropped. Kept rows keep their repeats.
+    From the first run every row is kept (unless a ``start_mark`` from earlier loads is
+    given); from later runs only rows dated after the mark, so late, re-delivered and missed
+    bars are dropped. Kept rows keep their repeats. ``max_runs`` states a known bound on the
+    number of runs (a stream batch), which makes the size check unnecessary.
     """
-    marks = sized_broadcast(run_marks(bars).select("refresh_date", "mark"))
+    marks = run_marks(bars, start_mark).select("refresh_date", "mark")
+    marks = F.broadcast(marks) if max_runs is not None else sized_broadcast(marks)
     kept = bars.join(marks, "refresh_date").where(F.col("date") > F.coalesce("mark", EARLIEST))
     return kept.select(*HISTORY_COLUMNS)
 
