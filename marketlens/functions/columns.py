@@ -13,7 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def col(c: str | Column) -> Column:
@@ -22,7 +25,7 @@ def col(c: str | Column) -> Column:
 
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; other values pass."""
-    return F.nanvl(col(c), NULL_DOUBLE)
+    return F.nanvl(col(c), null_double())
 
 
 def nulls_for_nan(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -17,13 +17,20 @@ from marketlens.functions.columns import (first_valid_at, flag, growth, last_val
                                           round_even)
 from marketlens.sources.schemas import HISTORY_COLUMNS
 
-BY_DATE = Window.partitionBy("stock").orderBy("date", "se")
-RUNNING = BY_DATE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def by_date() -> Window:
+    """Each stock's rows by date, then listing exchange."""
+    return Window.partitionBy("stock").orderBy("date", "se")
+
+
+def running() -> Window:
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def moving_average(history: DataFrame, n: int = 30) -> DataFrame:
     """Trailing mean of the non-null closes among a row and the n - 1 rows before it."""
-    frame = BY_DATE.rowsBetween(-(n - 1), Window.currentRow)
+    frame = by_date().rowsBetween(-(n - 1), Window.currentRow)
     close = nan_to_null("close")
     return history.select("date", "stock", "se", close.alias("close"),
                           F.avg(close).over(frame).alias("ma"))
@@ -35,9 +42,9 @@ def daily_returns(history: DataFrame) -> DataFrame:
     NULL on a stock's first row, when either filled close is NULL, or when the previous is 0.
     """
     close = nan_to_null("close")
-    filled = F.last(close, ignorenulls=True).over(RUNNING)
+    filled = F.last(close, ignorenulls=True).over(running())
     df = history.select("date", "stock", "se", close.alias("close"), filled.alias("_filled"))
-    prev = F.lag("_filled").over(BY_DATE)
+    prev = F.lag("_filled").over(by_date())
     pct = F.try_divide(F.col("_filled"), prev) - F.lit(1.0)
     return df.withColumn("pct_change", pct).drop("_filled")
 

@@ -20,7 +20,11 @@ from marketlens.functions.columns import is_weekday, market_date
 from marketlens.operators.joins import sized_broadcast
 from marketlens.sources.schemas import HISTORY_COLUMNS
 
-EARLIEST = F.lit("0001-01-01").cast("date")
+
+
+def earliest() -> F.Column:
+    """A date before any bar, standing in for the mark of an empty history."""
+    return F.lit("0001-01-01").cast("date")
 
 
 def run_marks(bars: DataFrame, start_mark: dt.date | None = None) -> DataFrame:
@@ -48,7 +52,7 @@ def load_history(bars: DataFrame, start_mark: dt.date | None = None,
     """
     marks = run_marks(bars, start_mark).select("refresh_date", "mark")
     marks = F.broadcast(marks) if max_runs is not None else sized_broadcast(marks)
-    kept = bars.join(marks, "refresh_date").where(F.col("date") > F.coalesce("mark", EARLIEST))
+    kept = bars.join(marks, "refresh_date").where(F.col("date") > F.coalesce("mark", earliest()))
     return kept.select(*HISTORY_COLUMNS)
 
 
@@ -68,7 +72,7 @@ def history_last_date(history: DataFrame) -> F.Column:
 def append_new_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of an incoming run dated strictly after the history's last date; all of them when
     the history is empty. Repeats inside the run are kept."""
-    mark = F.coalesce(history_last_date(history), EARLIEST)
+    mark = F.coalesce(history_last_date(history), earliest())
     return batch.where(F.col("date") > mark).select(*HISTORY_COLUMNS)
 
 
