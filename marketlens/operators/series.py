@@ -20,8 +20,12 @@ from marketlens.sources.schemas import HISTORY_COLUMNS
 
 
 def by_date() -> Window:
-    """Each stock's rows by date, then listing exchange."""
-    return Window.partitionBy("stock").orderBy("date", "se")
+    """Each stock's rows by date, then listing exchange, then close (NULL first).
+
+    The close breaks ties between repeated (stock, date, se) keys, so outputs that carry
+    the close do not depend on row order; rows still tied are equal in every output column.
+    """
+    return Window.partitionBy("stock").orderBy("date", "se", nan_to_null("close").asc_nulls_first())
 
 
 def running() -> Window:
@@ -51,7 +55,9 @@ def daily_returns(history: DataFrame) -> DataFrame:
 
 def recent_momentum(returns: DataFrame, n: int = 30) -> DataFrame:
     """Mean of the non-null returns among each stock's last n rows by date (NULL if none)."""
-    latest = Window.partitionBy("stock").orderBy(F.col("date").desc(), F.col("se").desc())
+    latest = Window.partitionBy("stock").orderBy(F.col("date").desc(), F.col("se").desc(),
+                                                 F.col("close").desc_nulls_last(),
+                                                 F.col("pct_change").desc_nulls_last())
     ranked = returns.withColumn("_rn", F.row_number().over(latest))
     return ranked.groupBy("stock").agg(F.avg(F.when(F.col("_rn") <= n, F.col("pct_change"))).alias("momentum"))
 

@@ -278,19 +278,20 @@ FROM o WHERE to_grade = 'Sell' GROUP BY 1"""
 
 MOVING_AVERAGE = _with(HISTORY) + """
 SELECT date, stock, se, c AS close,
-       avg(c) OVER (PARTITION BY stock ORDER BY date, se ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma
+       avg(c) OVER (PARTITION BY stock ORDER BY date, se, c NULLS FIRST
+                    ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma
 FROM (SELECT *, CASE WHEN (CAST(close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE close END AS c FROM history)"""
 
 RETURNS = """
 cleaned AS (SELECT *, CASE WHEN (CAST(close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE close END AS c FROM history),
 filled AS (
     SELECT date, stock, se, c AS close,
-           last_value(c IGNORE NULLS) OVER (PARTITION BY stock ORDER BY date, se
+           last_value(c IGNORE NULLS) OVER (PARTITION BY stock ORDER BY date, se, c NULLS FIRST
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
     FROM cleaned
 ), returns AS (
     SELECT date, stock, se, close,
-           f / nullif(lag(f) OVER (PARTITION BY stock ORDER BY date, se), 0) - 1 AS pct_change
+           f / nullif(lag(f) OVER (PARTITION BY stock ORDER BY date, se, close NULLS FIRST), 0) - 1 AS pct_change
     FROM filled
 )"""
 
@@ -298,7 +299,9 @@ DAILY_RETURNS = _with(HISTORY, RETURNS) + "SELECT * FROM returns"
 
 RECENT_MOMENTUM = _with(HISTORY, RETURNS) + """
 SELECT stock, avg(CASE WHEN rn <= 30 THEN pct_change END) AS momentum
-FROM (SELECT *, row_number() OVER (PARTITION BY stock ORDER BY date DESC, se DESC) AS rn FROM returns)
+FROM (SELECT *, row_number() OVER (PARTITION BY stock ORDER BY date DESC, se DESC, close DESC NULLS LAST,
+                                                    pct_change DESC NULLS LAST) AS rn
+      FROM returns)
 GROUP BY stock"""
 
 LAST_BARS = _with(HISTORY) + """

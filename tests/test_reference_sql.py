@@ -33,9 +33,12 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def extract(data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def extract(request, data_dir):
+    # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
