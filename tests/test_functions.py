@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
 from marketlens.functions.distributions import (betainc, f_upper_tail, ptukey, qtukey,
@@ -85,4 +84,3 @@ def test_price_at_first_and_last(spark):
     row = only_null.groupBy("k").agg(C.price_at_first("v", "d").alias("f"),
                                      C.first_valid_at("v", "d").alias("fv")).first()
     assert row.f is None and row.fv == 3.0
-    assert F is not None

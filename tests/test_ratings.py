@@ -69,7 +69,6 @@ def test_snap_to_next_trading_day(spark):
 
 
 def test_reports(spark):
-    from pyspark.sql import functions as F
     o = spark.createDataFrame(
         [("NYSE", s, ts(2021, m, 1), d("2021-12-31"), firm, g, None, None, None, None, gr, 1 if gr and gr > 0 else 0)
          for s, m, firm, g, gr in [("A", 1, "F", "Buy", 0.1), ("B", 1, "F", "Buy", -0.1), ("A", 2, "G", "Sell", -0.2),
@@ -88,4 +87,3 @@ def test_reports(spark):
     assert [(r.rank, r.stock, r.buy_records, r.total_records) for r in top] == [(1, "A", 1, 2), (2, "B", 1, 2)]
     ex = rt.exchange_accuracy(o, min_total=3).collect()
     assert [(r.to_grade, r.total_num_records_grade) for r in ex] == [("Buy", 3)]
-    assert F is not None
