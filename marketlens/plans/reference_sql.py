@@ -365,6 +365,52 @@ SELECT count(*) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM lengths"""
 
+INGEST_ATTRIBUTES = """
+WITH latest AS (
+    SELECT stock, payload, fetched_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY stock ORDER BY fetched_at DESC) AS rn FROM info_payloads)
+    WHERE rn = 1
+), objects AS (
+    SELECT * FROM latest
+    WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+      AND list_has_all(json_keys(payload), ['exchange', 'shortName', 'longName', 'currentPrice', 'targetLowPrice',
+                                            'targetMeanPrice', 'targetMedianPrice', 'targetHighPrice',
+                                            'recommendationKey'])
+)
+SELECT stock, payload ->> 'exchange' AS exchange, payload ->> 'shortName' AS short_name,
+       payload ->> 'longName' AS long_name, CAST(payload ->> 'currentPrice' AS DOUBLE) AS current_price,
+       CAST(payload ->> 'targetLowPrice' AS DOUBLE) AS target_low_price,
+       CAST(payload ->> 'targetMeanPrice' AS DOUBLE) AS target_mean_price,
+       CAST(payload ->> 'targetMedianPrice' AS DOUBLE) AS target_median_price,
+       CAST(payload ->> 'targetHighPrice' AS DOUBLE) AS target_high_price,
+       payload ->> 'recommendationKey' AS recommendation, fetched_at AS date_utc
+FROM objects"""
+
+INGEST_HOLDERS = """
+SELECT holder, shares, date_reported, perc_out, value, stock, refresh_date
+FROM (SELECT *, max(refresh_date) OVER (PARTITION BY stock) AS latest FROM holder_positions)
+WHERE refresh_date = latest"""
+
+APPEND_NEW_BARS = """
+WITH latest AS (SELECT max(refresh_date) AS r FROM price_bars),
+earlier AS (SELECT * FROM price_bars WHERE refresh_date < (SELECT r FROM latest)),
+""" + HISTORY.replace("FROM price_bars", "FROM earlier") + """
+SELECT date, open, high, low, close, volume, se, stock, refresh_date FROM price_bars
+WHERE refresh_date = (SELECT r FROM latest)
+  AND (date > (SELECT max(date) FROM history) OR (SELECT max(date) FROM history) IS NULL)"""
+
+LOAD_STATUS = """
+WITH earlier AS (SELECT * FROM price_bars WHERE refresh_date < TIMESTAMPTZ '2022-07-01 01:30:00+00'),
+""" + HISTORY.replace("FROM price_bars", "FROM earlier") + """
+, s AS (
+    SELECT TIMESTAMPTZ '2022-07-01 01:30:00+00' AS run_ts, (SELECT max(date) FROM history) AS last_bar_date,
+           CAST(timezone('America/New_York', TIMESTAMPTZ '2022-07-01 01:30:00+00') AS DATE) AS ny_date
+)
+SELECT run_ts, last_bar_date, ny_date,
+       CASE WHEN last_bar_date >= ny_date THEN 'up_to_date'
+            WHEN last_bar_date IS NULL OR isodow(ny_date) <= 5 THEN 'load' ELSE 'skip' END AS status
+FROM s"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "load_history": LOAD_HISTORY,
@@ -410,4 +456,8 @@ ORACLE_SQL = {
     "price_series": PRICE_SERIES,
     "benchmark_correlation": BENCHMARK_CORRELATION,
     "describe_series_length": DESCRIBE_SERIES_LENGTH,
+    "ingest_attributes": INGEST_ATTRIBUTES,
+    "ingest_holders": INGEST_HOLDERS,
+    "append_new_bars": APPEND_NEW_BARS,
+    "load_status": LOAD_STATUS,
 }
