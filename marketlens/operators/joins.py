@@ -8,6 +8,9 @@ checked side is cached while it is small, so the count is not paid twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +37,13 @@ def with_company(df: DataFrame, universe_one: DataFrame, columns: list[str],
     lookup = sized_broadcast(lookup, max_rows)
     joined = df.join(lookup, df[key] == lookup["_symbol"], "left")
     return joined.drop("_symbol")
+
+
+def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str],
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Null-safe equi-join of a big frame with a small per-group table (size-checked)."""
+    renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[c for c in small.columns if c not in keys])
+    renamed = sized_broadcast(renamed, max_rows)
+    cond = reduce(lambda a, b: a & b, [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
+    return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])

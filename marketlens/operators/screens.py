@@ -17,7 +17,7 @@ from marketlens.functions.columns import (fill_label, finite_or_null, first_vali
                                           weighted_coef)
 from marketlens.functions.distributions import slope_p_value_udf
 from marketlens.operators.joins import with_company
-from marketlens.operators.ranking import rank_rows, top_k
+from marketlens.operators.ranking import distributed_rank, rank_rows, top_k
 
 ROUNDED = ["r_squared", "coef", "p_value", "start_price", "end_price", "growth_rate"]
 
@@ -69,7 +69,8 @@ def strong_trends(results: DataFrame, min_r2: float = 0.85, after: dt.datetime |
     df = results.where((F.col("r_squared") > min_r2) & (F.col("coef") > 0))
     if after is not None:
         df = df.where(F.col("model_date") > F.lit(after).cast("timestamp"))
-    df = rank_rows(df, F.col("model_date").desc(), F.col("wt_coef").desc(), F.col("stock").asc())
+    # One row per model run and stock: this table grows with the runs, so no single-partition rank.
+    df = distributed_rank(df, F.col("model_date").desc(), F.col("wt_coef").desc(), F.col("stock").asc())
     return df.select("rank", *[c for c in results.columns])
 
 

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.distributions import f_upper_tail_udf, ptukey, qtukey
-from marketlens.operators.joins import sized_broadcast
-from marketlens.sources.store import checkpoint_root
+from marketlens.operators.joins import join_small
+from marketlens.operators.ranking import distributed_rank
 
 
 def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -34,28 +34,11 @@ def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None
     return reduce(lambda a, b: a & b, conds) if conds else None
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Null-safe equi-join of a big frame with a small per-group table."""
-    renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                           *[c for c in small.columns if c not in keys])
-    renamed = sized_broadcast(renamed)
-    cond = reduce(lambda a, b: a & b, [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
-
-
 def group_ranks(values: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Ranks 0..n-1 of ``_v`` within each group by a distributed sort; also the group sizes."""
-    checkpoint_root(values.sparkSession)
-    s = values.orderBy(*by, "_v").withColumns({"_pid": F.spark_partition_id(),
-                                               "_mid": F.monotonically_increasing_id()})
-    s = s.checkpoint(eager=True)
-    keys = ["_pid", *by]
-    parts = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    ranked = _join_small(s, parts.select(*keys, "_first", "_before"), keys)
-    ranked = ranked.withColumn("_rank", F.col("_mid") - F.col("_first") + F.col("_before"))
-    sizes = parts.groupBy(*by).agg(F.sum("_cnt").cast("bigint").alias("_n"))
+    ranked = distributed_rank(values, "_v", by=by, name="_rank1")
+    ranked = ranked.withColumn("_rank", F.col("_rank1") - 1).drop("_rank1")
+    sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
     return ranked.select(*by, "_v", "_rank"), sizes
 
 
@@ -73,7 +56,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
         F.struct(F.lit("lo").alias("_role"), F.col("_lo").alias("_rank")),
         F.struct(F.lit("hi").alias("_role"), F.col("_hi").alias("_rank")))).alias("_r"))
     needed = needed.select(*by, "_q", "_frac", "_r._role", "_r._rank")
-    picked = _join_small(ranked, needed, [*by, "_rank"])
+    picked = join_small(ranked, needed, [*by, "_rank"])
     per_q = picked.groupBy(*by, "_q").agg(
         F.max(F.when(F.col("_role") == "lo", F.col("_v"))).alias("_lo_v"),
         F.max(F.when(F.col("_role") == "hi", F.col("_v"))).alias("_hi_v"),
@@ -91,8 +74,13 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
         F.max(value).cast("double").alias("max"))
     q = exact_quantiles(vals, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by)
-    out = stats.join(q, _on(stats, q, by), "left") if by else stats.join(q, how="left")
-    out = out.select(*[stats[k] for k in by], "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    if by:
+        out = stats.join(q, _on(stats, q, by), "left")
+        out = out.select(*[stats[k] for k in by], "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    else:
+        # One summary row: the quartiles come in as scalar subqueries, not as a join.
+        out = stats.select("count", "mean", "std", "min",
+                           *[q.select(c).scalar().alias(c) for c in ("q25", "q50", "q75")], "max")
     return out.withColumns({c: F.col(c).cast("double") for c in ("min", "q25", "q50", "q75", "max")})
 
 
@@ -148,7 +136,7 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     vals = df.select(group, value).where(F.col(value).isNotNull())
     q = exact_quantiles(vals, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], [group])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = _join_small(vals, q, [group])
+    joined = join_small(vals, q, [group])
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col(value)

@@ -70,3 +70,22 @@ def test_histograms(spark):
     dens = {r.bin: r for r in stats.density_histogram(g, "v", "g", 0.02, 5.0).collect()}
     assert set(dens) == {3, 2, -1}
     assert sum(r.density for r in dens.values()) == pytest.approx(1 / 0.02)
+
+
+def test_distributed_rank_equals_ordered_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.ranking import distributed_rank
+    rng = np.random.default_rng(3)
+    rows = [(str(rng.integers(0, 4)), float(rng.integers(0, 50)), f"k{i}") for i in range(2000)]
+    rows += [(None, 1.0, "n1"), (None, 0.5, "n2")]
+    df = spark.createDataFrame(rows, "g string, v double, k string").repartition(9)
+    got = {r.k: r["rank"] for r in distributed_rank(df, F.col("v").desc(), "k").collect()}
+    want = {r.k: r["rank"] for r in df.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("v").desc(), "k"))).collect()}
+    assert got == want
+    got = {r.k: r["rank"] for r in distributed_rank(df, "v", "k", by=["g"]).collect()}
+    want = {r.k: r["rank"] for r in df.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("g").orderBy("v", "k"))).collect()}
+    assert got == want
