@@ -77,11 +77,15 @@ def keep_active(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def day_order(df: DataFrame, by: Sequence[str] = (), method: str = "first", name: str = "date_order") -> DataFrame:
-    """Numbers each stock's rows 1..n by date then se ('first'), or by dense rank of date."""
+    """Numbers each stock's rows 1..n by date then se ('first'), or by dense rank of date.
+
+    Rows equal in date and se are numbered in order of close, so the numbering (and a fit on
+    it) does not depend on the order rows arrive in.
+    """
     keys = [*by, "stock"]
     if method == "dense":
         return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*keys).orderBy("date")).cast("bigint"))
-    w = Window.partitionBy(*keys).orderBy("date", "se")
+    w = Window.partitionBy(*keys).orderBy("date", "se", "close")
     return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
 
@@ -112,21 +116,21 @@ def _fit_columns() -> dict[str, Column]:
     return {"coef": coef, "r_squared": r2}
 
 
-def fit_trends(df: DataFrame, x: str, model_date: Column | dt.datetime | None, by: Sequence[str] = (),
-               y: str = "close") -> DataFrame:
-    """One trend row per stock (per ``by`` group) with the fourteen result columns.
-
-    start/end price are the close on the first and last date (the highest if several rows);
-    growth_rate is NULL for a zero start; num_records_dist counts distinct dates.
-    """
+def trend_sums(df: DataFrame, x: str, by: Sequence[str] = (), y: str = "close") -> DataFrame:
+    """Per stock (per ``by`` group): the regression sums, first and last date and price,
+    distinct dates, and the company name and industry; the input of ``finish_trends``."""
     keys = [*by, "stock"]
-    agg = df.groupBy(*keys).agg(
+    return df.groupBy(*keys).agg(
         *_regression(F.col(x).cast("double"), F.col(y)),
         F.max("name").alias("name"), F.max("industry").alias("industry"),
         F.min("date").alias("start_date"), F.max("date").alias("end_date"),
         price_at_first(y, "date").alias("start_price"), price_at_last(y, "date").alias("end_price"),
-        F.count_distinct("date").alias("num_records_dist"))
-    fit = agg.withColumns(_fit_columns())
+        F.count_distinct("date").cast("bigint").alias("num_records_dist"))
+
+
+def finish_trends(sums: DataFrame, model_date: Column | dt.datetime | None, by: Sequence[str] = ()) -> DataFrame:
+    """The fourteen result columns from the per-stock sums (one row per stock and ``by`` group)."""
+    fit = sums.withColumns(_fit_columns())
     p = finite_or_null(slope_p_value_udf(F.col("r_squared"), F.col("_n")))
     fit = fit.withColumns({
         "p_value": F.when(F.col("r_squared").isNotNull() & (F.col("_n") >= 3), p),
@@ -142,3 +146,55 @@ def fit_trends(df: DataFrame, x: str, model_date: Column | dt.datetime | None, b
         md = F.lit(model_date).cast("timestamp")
     extra = [c for c in by if c != "model_date"]
     return fit.select(*extra, md.alias("model_date"), *[c for c in TREND_COLUMNS if c != "model_date"])
+
+
+def fit_trends(df: DataFrame, x: str, model_date: Column | dt.datetime | None, by: Sequence[str] = (),
+               y: str = "close") -> DataFrame:
+    """One trend row per stock (per ``by`` group) with the fourteen result columns.
+
+    start/end price are the close on the first and last date (the highest if several rows);
+    growth_rate is NULL for a zero start; num_records_dist counts distinct dates.
+    """
+    return finish_trends(trend_sums(df, x, by, y), model_date, by)
+
+
+def sliding_trend_sums(history: DataFrame, as_of_dates: DataFrame, universe_one: DataFrame,
+                       days: int) -> DataFrame:
+    """``trend_sums`` of the cleaned trailing window ending on each of ``as_of_dates``, in one pass.
+
+    Each bar is shuffled once, by stock, and a frame of the ``days`` calendar days up to each
+    date slides along the stock's rows: the window sums, least close, first and last price
+    and distinct dates are frame aggregates, so no bar is copied into every window that
+    holds it. x is the stock's running row number over complete rows (date, se, close):
+    within one window it differs from the window's own day numbers by a constant, which
+    leaves slope and R^2 unchanged.
+
+    Rows come out for the stocks that have a complete row on the as-of date and no negative
+    close in the window. That equals ``clean_window`` followed by ``trend_sums`` for every
+    as-of date on which at least one such stock exists (the window's greatest cleaned date is
+    then the as-of date itself); the caller handles the other dates. ``as_of_dates`` holds one
+    row per date (column ``as_of``) and must be small.
+    """
+    df = complete_rows(history).withColumn("_day", F.unix_date("date"))
+    ordered = Window.partitionBy("stock").orderBy("_day", "se", "close")
+    df = df.withColumns({
+        "_x": F.row_number().over(ordered).cast("double"),
+        "_new_day": F.coalesce(F.lag("_day").over(ordered) != F.col("_day"), F.lit(True)),
+    })
+    frame = Window.partitionBy("stock").orderBy("_day").rangeBetween(-days, 0)
+    y = F.col("close")
+    df = df.withColumns({
+        "_n": F.regr_count(y, "_x").over(frame), "_sxx": F.regr_sxx(y, "_x").over(frame),
+        "_sxy": F.regr_sxy(y, "_x").over(frame), "_syy": F.regr_syy(y, "_x").over(frame),
+        "_least_close": F.min(y).over(frame),
+        "start_date": F.min("date").over(frame),
+        "start_price": price_at_first(y, "date").over(frame),
+        "end_price": price_at_last(y, "date").over(frame),
+        "num_records_dist": F.sum(F.col("_new_day").cast("bigint")).over(frame),
+    })
+    anchors = (df.where(F.col("_new_day") & (F.col("_least_close") >= 0))
+               .join(sized_broadcast(as_of_dates.select("as_of")), F.col("date") == F.col("as_of"))
+               .withColumn("end_date", F.col("date")))
+    anchors = with_company(anchors, universe_one, ["name", "industry"])
+    return anchors.select("as_of", "stock", "_n", "_sxx", "_sxy", "_syy", "name", "industry",
+                          "start_date", "end_date", "start_price", "end_price", "num_records_dist")

@@ -150,19 +150,24 @@ def fit_model_runs(history: DataFrame, runs: DataFrame, universe_one: DataFrame,
     The history must hold every load run up to the latest model_date. After run b the
     history's greatest date is its as-of date, and because later runs only add later dates,
     b's trailing window equals the history's rows in that date range. So each distinct as-of
-    date is gated and fitted once, in a plan grouped by as-of date, and the fits are attached
-    to every run that ended at it. Each history row joins the windows of the passing as-of
-    dates at most ``days`` days after it.
+    date is gated and fitted once, and the fits are attached to every run that ended at it.
+
+    The fits come from frames sliding along each stock's rows (``sliding_trend_sums``), so
+    every bar is shuffled once however many windows hold it. An as-of date on which no stock
+    keeps a cleaned row (every row on it incomplete or in a negative series) has its greatest
+    cleaned date earlier; such dates, rare and few, are cleaned and fitted window by window.
     """
     per_day = history.groupBy("date").agg(F.count(F.lit(1)).alias("_rows"))
     gates = (runs.select("as_of").distinct()
              .join(per_day, F.col("as_of") == F.col("date"), "left")
              .where(F.coalesce(F.col("_rows"), F.lit(0)) > min_rows).select("as_of"))
-    window_days = sized_broadcast(gates.select("as_of", F.explode(
+    sliding = tr.sliding_trend_sums(history, gates, universe_one, days)
+    rest = gates.join(sliding.select("as_of").distinct(), "as_of", "left_anti")
+    window_days = sized_broadcast(rest.select("as_of", F.explode(
         F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date")))
-    windows = history.join(window_days, "date")
-    cleaned = tr.clean_window(windows, universe_one, by=["as_of"])
-    fits = tr.fit_trends(cleaned, "date_order", F.lit(None).cast("timestamp"), by=["as_of"])
+    cleaned = tr.clean_window(history.join(window_days, "date"), universe_one, by=["as_of"])
+    sums = sliding.unionByName(tr.trend_sums(cleaned, "date_order", by=["as_of"]))
+    fits = tr.finish_trends(sums, F.lit(None).cast("timestamp"), by=["as_of"])
     fits = fits.drop("model_date").join(sized_broadcast(runs.select("model_date", "as_of")), "as_of")
     return fits.select(*schemas.TREND_COLUMNS)
 

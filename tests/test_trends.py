@@ -107,6 +107,45 @@ def test_replayed_model_runs_match_fits_per_run(spark):
     assert d("2022-01-05") == replay[r3.replace(tzinfo=None)].end_date
 
 
+def test_replayed_runs_match_per_run_fits_on_odd_rows(spark):
+    """Sliding-frame replay against a direct clean-and-fit of each run's history.
+
+    Covers a series that is negative inside some windows only, repeated (date, se) keys with
+    different closes, a stock that stops trading, and a run whose only new bar has no close:
+    on that as-of date no stock keeps a cleaned row, so the window's last cleaned date is
+    earlier.
+    """
+    r1, r2, r3, r4 = ts(2022, 3, 1), ts(2022, 3, 2), ts(2022, 3, 3), ts(2022, 3, 4)
+    rows = [(f"2022-01-{i:02d}", float(c), "UP", r1) for i, c in zip(range(3, 9), [4, 6, 5, 8, 9, 7])]
+    rows += [("2022-01-04", -1.0, "FLAT", r1), ("2022-01-06", 2.0, "FLAT", r1), ("2022-01-08", 3.0, "FLAT", r1)]
+    rows += [("2022-01-05", 3.0, "DUP", r1), ("2022-01-05", 1.0, "DUP", r1), ("2022-01-08", 2.0, "DUP", r1),
+             ("2022-01-08", 2.0, "DUP", r1, "NYSE")]
+    rows += [("2022-01-03", 5.0, "GONE", r1), ("2022-01-04", 6.0, "GONE", r1)]
+    rows += [("2022-03-06", 9.0, "UP", r2), ("2022-03-06", 4.0, "FLAT", r2), ("2022-03-06", 2.5, "DUP", r2)]
+    rows += [("2022-03-07", None, "UP", r3)]
+    rows += [("2022-03-08", 8.0, "UP", r4), ("2022-03-08", 5.0, "FLAT", r4)]
+    landed = bars(spark, rows)
+    got = jobs.replay_trend_runs(landed, universe(spark), min_rows=0).collect()
+    from marketlens.sources import loads
+    for run in (r1, r2, r3, r4):
+        hist = loads.load_history(landed.where(F.col("refresh_date") <= F.lit(run)))
+        clean, _ = jobs.clean_price_window(hist, universe(spark), min_rows=0)
+        want = {r.stock: r for r in jobs.trend_run(clean, run).collect()}
+        have = {r.stock: r for r in got if r.model_date == run.replace(tzinfo=None)}
+        assert set(have) == set(want), run
+        for stock, w in want.items():
+            h = have[stock]
+            for c in ("start_date", "end_date", "num_records_dist", "name", "industry"):
+                assert getattr(h, c) == getattr(w, c), (run, stock, c)
+            for c in ("coef", "r_squared", "p_value", "wt_coef", "growth_rate", "start_price", "end_price"):
+                assert getattr(h, c) == pytest.approx(getattr(w, c), nan_ok=True), (run, stock, c)
+    by_run = {}
+    for r in got:
+        by_run.setdefault(r.model_date, set()).add(r.stock)
+    assert by_run[r1.replace(tzinfo=None)] == {"UP", "DUP"}  # FLAT negative in window, GONE inactive
+    assert by_run[r3.replace(tzinfo=None)] == by_run[r2.replace(tzinfo=None)] == {"UP", "FLAT", "DUP"}
+
+
 def test_two_year_variant_uses_dense_rank(spark):
     rows = [("2022-01-03", 1.0, "UP", RUN), ("2022-01-03", 1.0, "UP", RUN, "NYSE"),
             ("2022-01-04", 2.0, "UP", RUN), ("2022-01-05", 3.0, "UP", RUN)]
