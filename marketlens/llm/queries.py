@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import common_lines, piece_tokenizer, token_counts, web_archive
+from marketlens.llm import (common_lines, decontamination, grades, languages, near_copies, neighbours,
+                            piece_tokenizer, repeated_passages, token_counts, web_archive)
 from marketlens.sources.store import session_store
 
 
@@ -55,3 +56,65 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, decoded again as a check."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return piece_tokenizer.encode_texts(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+#: A document is selected if it is clean with this probability.
+CLEAN_PROBABILITY = 0.75
+
+
+def text_ratings(labels: DataFrame) -> DataFrame:
+    """Graded ratings: 0 for poor text, 1 for well-formed but toxic text, 2 for clean text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with the grades of a model fitted to the labelled ones."""
+    model = grades.fit_grades(docs, text_ratings(labels))
+    return grades.grade_documents(docs, model, wanted=2, min_probability=CLEAN_PROBABILITY)
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, and whether it is selected for training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return graded(docs, table(spark, folder, "labels")).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them.
+
+    Documents whose crc32(doc_id) is divisible by 5 are held out of the profiles."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    profiles = languages.fit_profiles(docs.where(~F.col("held_out")))
+    return languages.predict_languages(docs.drop("lang"), profiles).drop("text")
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, and how many others it is linked with."""
+    return (near_copies.similar_documents(table(spark, folder, "documents"))
+            .withColumnRenamed("group_id", "class_id"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.drop_repeated_passages(docs, n=13).select(
+        "doc_id", "n_words", "n_removed", text_digest().alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in benchmark items, and of which."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_test_passages(docs, table(spark, folder, "benchmark"), n=13)
+    ids = F.sort_array(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
+                        decontamination.contaminated(0.05).alias("contaminated"))
