@@ -64,17 +64,18 @@ def at_most(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return np.hstack([below, np.ones((len(scores), 1))])
 
 
-def fit(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: int = 8,
+def fit(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 750,
         rate: float = 2.0, decay: float = 1e-6, batch: int = 128) -> GradeModel:
-    """Weights and thresholds by gradient steps with a step size per weight (Adagrad)."""
+    """Weights and thresholds by about ``steps`` gradient steps, with a step size for each weight
+    (Adagrad)."""
     top = int(grades.max())
     share = np.cumsum(np.bincount(grades, minlength=top + 1))[:-1] / len(grades)
     share = np.clip(share, 0.01, 0.99)
     thresholds = np.log(share / (1 - share))
-    weights, steps = np.zeros(BUCKETS, np.float32), np.full(BUCKETS, 1e-4, np.float32)
-    threshold_steps = np.full(top, 1e-4)
+    weights, past = np.zeros(BUCKETS, np.float32), np.full(BUCKETS, 1e-4, np.float32)
+    threshold_past = np.full(top, 1e-4)
     random = np.random.default_rng(0)
-    for _ in range(epochs):
+    for _ in range(max(1, round(steps * batch / len(grades)))):
         order = random.permutation(len(grades))
         for k in range(0, len(order), batch):
             some = order[k:k + batch]
@@ -88,15 +89,15 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epoch
             slope = low + high - 1  # of the log-likelihood, by the score
             used, back = np.unique(index, return_inverse=True)
             step = np.bincount(back, slope[row] * value) / len(some) - decay * weights[used]
-            steps[used] += step ** 2
-            weights[used] += rate * step / np.sqrt(steps[used])
+            past[used] += step ** 2
+            weights[used] += rate * step / np.sqrt(past[used])
             chance = np.maximum(high - low, 1e-6)
             change = np.zeros(top + 2)
             np.add.at(change, y + 1, high * (1 - high) / chance)
             np.add.at(change, y, -low * (1 - low) / chance)
             change = change[1:-1] / len(some)
-            threshold_steps += change ** 2
-            thresholds = np.sort(thresholds + 0.1 * rate * change / np.sqrt(threshold_steps))
+            threshold_past += change ** 2
+            thresholds = np.sort(thresholds + 0.1 * rate * change / np.sqrt(threshold_past))
     return GradeModel(weights, thresholds)
 
 

@@ -113,7 +113,7 @@ def _with_blocks(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> Da
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 0.9, trees: int = 10,
+def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 1.5, trees: int = 10,
             sample_rows: int = 20_000, leaf_share: float = 0.01, block_rows: int = 20_000) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) that ``queries`` picks, its k nearest others.
 
@@ -124,7 +124,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 0.9
 
     The planes are fitted to at most ``sample_rows`` vectors, first by hash; all are indexed. A
     query looks at leaves that hold ``share`` times as many entries as there are vectors, over
-    all ``trees``. Vectors without any structure need about 0.9 for a recall over 0.95, real
+    all ``trees``. Vectors without any structure need about 1.5 for a recall near 0.99, real
     embeddings far less. A leaf's vectors and its queries are split into blocks of
     ``block_rows``. Of equal vectors only the k + 1 with the smallest ids are kept, as no others
     can be in a result.
