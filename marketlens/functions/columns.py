@@ -28,15 +28,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), null_double())
 
 
-def nulls_for_nan(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Replace NaN by NULL in the given (default: all double) columns."""
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    targets = [c for c in (columns or doubles) if c in doubles]
-    if not targets:
-        return df
-    return df.withColumns({c: nan_to_null(c) for c in targets})
-
-
 def finite_or_null(c: str | Column) -> Column:
     """Clears +inf, -inf and NaN (NaN compares above infinity in Spark, so it fails too)."""
     c = col(c)
@@ -119,10 +110,6 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
-def days_since_epoch(d: str | Column) -> Column:
-    return F.datediff(col(d), F.lit("1970-01-01").cast("date")).cast("double")
-
-
 def price_at_first(value: str | Column, order: str | Column) -> Column:
     """Value on the least ``order``; the highest value if several rows tie; NULL values lose."""
     v, o = col(value), col(order)

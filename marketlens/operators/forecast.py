@@ -5,8 +5,11 @@ y = g(t) + s(t), or y = g(t) * (1 + s(t)) in multiplicative mode. g is piecewise
 25 potential changepoints in the first 80% of the history, whose slope changes are shrunk
 toward zero; s is a Fourier series with a weekly term of order 3 and, given two years of
 history, a yearly term of order 10. The fit is a deterministic penalised least-squares
-solve (no sampling), so results are reproducible; intervals are +/- z * residual sd (80% by
-default). Series shorter than a handful of points fall back to a straight line or a constant.
+solve (no sampling), so results are reproducible.
+
+Past the last close the forecast starts from that close, not from the fitted curve, and the last
+slope fades out, since prices seldom keep a trend. The interval is normal: around the history by
+the residuals, and ahead by the daily changes, whose variance adds up with every day.
 
 Spark collapses bars to one close per (stock, date), adds the future dates with the
 ``future_dates`` operator, and shuffles each stock's rows to one ``applyInPandas`` call; a
@@ -16,6 +19,7 @@ series is bounded by the trading calendar.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -30,10 +34,10 @@ FORECAST_SCHEMA = ("stock string, ds date, y double, trend double, weekly double
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_PRIOR = 0.05
-SEASONALITY_PRIOR = 10.0
+SEASONALITY_PRIOR = 0.01
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
-INTERVAL_Z = {0.8: 1.2815515655446004, 0.9: 1.6448536269514722, 0.95: 1.959963984540054}
+SLOPE_KEPT_PER_DAY = 0.5
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -79,21 +83,9 @@ def _fit_series(days: np.ndarray, y: np.ndarray, days_all: np.ndarray, multiplic
                 z: float) -> dict[str, np.ndarray]:
     n = len(y)
     m = len(days_all)
-    zero = np.zeros(m)
     if n == 0:
         nan = np.full(m, np.nan)
         return {"trend": nan, "weekly": nan, "yearly": nan, "yhat": nan, "lower": nan, "upper": nan}
-    if n < 4 or np.ptp(days) == 0:
-        if n >= 2 and np.ptp(days) > 0:
-            b, a = np.polyfit(days, y, 1)
-            trend = a + b * days_all
-            resid = y - (a + b * days)
-        else:
-            trend = np.full(m, float(np.mean(y)))
-            resid = y - np.mean(y)
-        sd = float(np.sqrt(np.mean(resid ** 2))) if n > 0 else 0.0
-        return {"trend": trend, "weekly": zero, "yearly": zero, "yhat": trend,
-                "lower": trend - z * sd, "upper": trend + z * sd}
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     d = _Design(days)
@@ -114,6 +106,9 @@ def _fit_series(days: np.ndarray, y: np.ndarray, days_all: np.ndarray, multiplic
             g_safe = np.where(np.abs(g) < 1e-9, 1e-9, g)
             bs = _solve(seas * g_safe[:, None], ys - g, pen_s)
             s = seas @ bs
+            if np.abs(s).max(initial=0.0) > 0.5:  # too few points to tell seasons from the trend
+                bs = np.zeros(seas.shape[1])
+                break
             bt = _solve(tr * (1.0 + s)[:, None], ys, pen_tr)
     tr_a, wk_a, yr_a = d.trend(days_all), d.weekly(days_all), d.yearly_terms(days_all)
     trend = tr_a @ bt
@@ -126,7 +121,17 @@ def _fit_series(days: np.ndarray, y: np.ndarray, days_all: np.ndarray, multiplic
     else:
         yhat = trend + weekly + yearly
         fitted = tr @ bt + seas @ bs
-    sd = float(np.sqrt(np.sum((ys - fitted) ** 2) / max(n - 1, 1)))
+    sd = np.full(m, float(np.sqrt(np.sum((ys - fitted) ** 2) / max(n - 1, 1))))
+    ahead = np.maximum(days_all - days[-1], 0.0)
+    future = ahead > 0
+    if future.any():
+        slope = float((d.trend(days[-1:]) - d.trend(days[-1:] - 1)) @ bt) if n > 1 else 0.0
+        kept = SLOPE_KEPT_PER_DAY * (1 - SLOPE_KEPT_PER_DAY ** ahead) / (1 - SLOPE_KEPT_PER_DAY)
+        straight = float(tr[-1] @ bt) + slope * kept + float(ys[-1] - fitted[-1])
+        yhat = np.where(future, straight + yhat - trend, yhat)
+        trend = np.where(future, straight, trend)
+        per_day = np.sum(np.diff(ys) ** 2) / max(np.ptp(days), 1.0)
+        sd = np.where(future, np.sqrt(per_day * ahead), sd)
     return {"trend": trend * scale, "weekly": weekly * scale, "yearly": yearly * scale,
             "yhat": yhat * scale, "lower": (yhat - z * sd) * scale, "upper": (yhat + z * sd) * scale}
 
@@ -155,7 +160,7 @@ def forecast(history: DataFrame, periods: int = 60, freq: str = "D", mode: str =
     closes = daily_closes(hist).select("stock", F.col("date").alias("ds"), F.col("close").alias("y"))
     dates = future_dates(hist, periods, freq)
     rows = dates.join(closes, ["stock", "ds"], "left").select("stock", "ds", "y", "is_future")
-    z = INTERVAL_Z.get(interval, 1.2815515655446004)
+    z = NormalDist().inv_cdf(0.5 + interval / 2)
     return rows.groupBy("stock").applyInPandas(_forecaster(mode == "multiplicative", z), FORECAST_SCHEMA)
 
 

@@ -1,9 +1,8 @@
-"""Join helpers: broadcast only behind a size check, lookups of company data, as-of snapping.
+"""Join helpers: lookups of company data and joins with small per-group tables.
 
-``sized_broadcast`` counts a candidate side (after its own aggregation, at most ``max_rows`` + 1
-rows are counted) and hints a broadcast only when it is within the bound; beyond it the plain
-frame is returned and Spark plans a shuffle join, which AQE can still split when skewed. The
-checked side is cached while it is small, so the count is not paid twice.
+No side is hinted or cached. Spark broadcasts one that is small by its statistics or, once it has
+run, by its measured size; beyond the session's threshold the join stays a shuffle, which adaptive
+execution can split where a key is hot.
 """
 
 from __future__ import annotations
@@ -14,36 +13,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when df has at most ``max_rows`` rows, else df unchanged."""
-    cached = df.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
 
 def with_company(df: DataFrame, universe_one: DataFrame, columns: list[str],
-                 key: str = "stock", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 key: str = "stock") -> DataFrame:
     """Left lookup of company columns from a one-row-per-symbol universe; misses give NULL.
 
     NULL keys never match (SQL semantics), and the universe must hold one row per symbol so
     the lookup cannot multiply rows.
     """
     lookup = universe_one.select(F.col("symbol").alias("_symbol"), *columns)
-    lookup = sized_broadcast(lookup, max_rows)
     joined = df.join(lookup, df[key] == lookup["_symbol"], "left")
     return joined.drop("_symbol")
 
 
-def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str],
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Null-safe equi-join of a big frame with a small per-group table (size-checked)."""
+def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Null-safe equi-join of a big frame with a small per-group table."""
     renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])
-    renamed = sized_broadcast(renamed, max_rows)
     cond = reduce(lambda a, b: a & b, [big[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
     return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])

@@ -101,7 +101,3 @@ def sample_symbols(universe: DataFrame, n: int = 25, seed: int = 42) -> DataFram
     top = symbols.withColumn("_key", key).orderBy("_key", "symbol").limit(n)
     w = Window.orderBy("_key", "symbol")
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), "symbol")
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -26,9 +26,10 @@ def rank_rows(df: DataFrame, *order: Column | str, name: str = "rank") -> DataFr
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def top_k(df: DataFrame, k: int, *order: Column | str, name: str = "rank") -> DataFrame:
-    """The first k rows in the given order, numbered 1..k (fewer rows give all of them)."""
-    return rank_rows(df.orderBy(*order).limit(k), *order, name=name)
+def top_k(df: DataFrame, k: int, *order: Column | str, name: str = "rank", offset: int = 0) -> DataFrame:
+    """The k rows after the first ``offset`` in the given order, with their ranks from 1."""
+    ranked = rank_rows(df.orderBy(*order).limit(offset + k), *order, name=name)
+    return ranked.where(F.col(name) > offset) if offset else ranked
 
 
 def distributed_rank(df: DataFrame, *order: Column | str, by: Sequence[str] = (),

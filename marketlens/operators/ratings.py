@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (flag, growth, month_start, nan_to_null, price_at_first,
                                           price_at_last, utc_date)
 from marketlens.functions.grades import grade_category, grade_score
-from marketlens.operators.joins import sized_broadcast
 from marketlens.operators.ranking import rank_rows, top_k
 
 OUTCOME_KEYS = ["se", "stock", "recom_date", "recom_end_date", "firm", "to_grade"]
@@ -72,7 +71,7 @@ def monthly_consensus(snapshot: DataFrame) -> DataFrame:
 
 def overlay_consensus(history: DataFrame, consensus: DataFrame, min_firms: int = 3) -> DataFrame:
     """Bars of rated stocks, with each month's consensus on the bar of its first rating day."""
-    rated = sized_broadcast(consensus.select("stock").distinct())
+    rated = consensus.select("stock").distinct()
     bars = history.join(rated, "stock", "left_semi").select("date", "stock", nan_to_null("close").alias("close"))
     marks = consensus.select("stock", F.col("first_date").alias("date"), "grade_average", "grade_cat",
                              "num_firms", F.lit(True).alias("_matched"))

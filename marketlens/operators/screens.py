@@ -107,9 +107,9 @@ def series_trends(history: DataFrame, universe_one: DataFrame, start: dt.date, a
     last valid close, row count and recent momentum, in one partitioning by stock."""
     df = history.where(F.col("date").between(F.lit(start), F.lit(as_of)))
     df = df.select("stock", "date", "se", nan_to_null("close").alias("close"))
-    by_date = Window.partitionBy("stock").orderBy("date", "se")
+    by_date = Window.partitionBy("stock").orderBy("date", "se", "close")
     running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = Window.partitionBy("stock").orderBy(F.col("date").desc(), F.col("se").desc())
+    latest = Window.partitionBy("stock").orderBy(F.col("date").desc(), F.col("se").desc(), F.col("close").desc())
     df = df.withColumns({
         "_x": F.dense_rank().over(Window.partitionBy("stock").orderBy("date")).cast("double"),
         "_filled": F.last("close", ignorenulls=True).over(running),
@@ -127,6 +127,7 @@ def series_trends(history: DataFrame, universe_one: DataFrame, start: dt.date, a
         F.avg(F.when(F.col("_rn") <= momentum_rows, F.col("_pct"))).alias("momentum"))
     coef = finite_or_null(F.try_divide(F.col("_sxy"), F.col("_sxx")))
     r2 = finite_or_null(F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy")))
+    r2 = F.when(r2.isNotNull(), F.least(r2, F.lit(1.0)))  # rounding can pass 1 on a perfect line
     agg = agg.withColumns({"coef": coef, "r_squared": r2})
     agg = agg.withColumns({
         "wt_coef": finite_or_null(weighted_coef("r_squared", "coef")),

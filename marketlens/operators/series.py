@@ -9,6 +9,7 @@ collapse is a partial aggregate before any window, so repeated rows are combined
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,9 +99,13 @@ def period_growth(history: DataFrame, start: dt.date | None = None, end: dt.date
     return out.withColumn("pos_growth", flag(F.col("growth_rate") > 0).cast("int"))
 
 
-def price_series(history: DataFrame, as_of: dt.date, days: int = 360) -> DataFrame:
-    """Closes of the trailing ``days`` with whole-number closes (half to even)."""
+def price_series(history: DataFrame, as_of: dt.date, days: int = 360,
+                 stocks: Sequence[str] | None = None) -> DataFrame:
+    """Closes of the trailing ``days`` with whole-number closes (half to even), of the given
+    ``stocks`` or of all."""
     start = as_of - dt.timedelta(days=days)
+    if stocks is not None:
+        history = history.where(F.col("stock").isin(list(stocks)))
     close = nan_to_null("close")
     return (history.where(F.col("date").between(F.lit(start), F.lit(as_of)))
             .select("date", "stock", close.alias("close"), round_even(close, 0).alias("close_rounded")))

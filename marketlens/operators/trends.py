@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (finite_or_null, growth, price_at_first, price_at_last,
                                           weighted_coef)
 from marketlens.functions.distributions import slope_p_value_udf
-from marketlens.operators.joins import sized_broadcast, with_company
+from marketlens.operators.joins import with_company
 from marketlens.sources.schemas import HISTORY_COLUMNS, TREND_COLUMNS
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -65,13 +65,16 @@ def drop_negative_series(df: DataFrame, keys: Sequence[str] = ("stock",), value:
             .where(F.col("_min_value").isNull() | (F.col("_min_value") >= 0)).drop("_min_value"))
 
 
-def keep_active(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keeps series with a row on the greatest date present (per ``by`` group)."""
+def keep_active(df: DataFrame, by: Sequence[str] = (), since: dt.date | None = None) -> DataFrame:
+    """Keeps series with a row on or after ``since``, by default on the greatest date present (per
+    ``by`` group)."""
     keys = [*by, "stock"]
     df = df.withColumn("_series_last", F.max("date").over(Window.partitionBy(*keys)))
+    if since is not None:
+        return df.where(F.col("_series_last") >= F.lit(since)).drop("_series_last")
     if not by:
         return df.where(F.col("_series_last") == df.select(F.max("date")).scalar()).drop("_series_last")
-    greatest = sized_broadcast(df.groupBy(*by).agg(F.max("date").alias("_greatest")))
+    greatest = df.groupBy(*by).agg(F.max("date").alias("_greatest"))
     return (df.join(greatest, list(by))
             .where(F.col("_series_last") == F.col("_greatest")).drop("_series_last", "_greatest"))
 
@@ -113,6 +116,7 @@ def _fit_columns() -> dict[str, Column]:
     """
     coef = finite_or_null(F.try_divide(F.col("_sxy"), F.col("_sxx")))
     r2 = finite_or_null(F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy")))
+    r2 = F.when(r2.isNotNull(), F.least(r2, F.lit(1.0)))  # rounding can pass 1 on a perfect line
     return {"coef": coef, "r_squared": r2}
 
 
@@ -193,7 +197,7 @@ def sliding_trend_sums(history: DataFrame, as_of_dates: DataFrame, universe_one:
         "num_records_dist": F.sum(F.col("_new_day").cast("bigint")).over(frame),
     })
     anchors = (df.where(F.col("_new_day") & (F.col("_least_close") >= 0))
-               .join(sized_broadcast(as_of_dates.select("as_of")), F.col("date") == F.col("as_of"))
+               .join(as_of_dates.select("as_of"), F.col("date") == F.col("as_of"))
                .withColumn("end_date", F.col("date")))
     anchors = with_company(anchors, universe_one, ["name", "industry"])
     return anchors.select("as_of", "stock", "_n", "_sxx", "_sxy", "_syy", "name", "industry",

@@ -6,8 +6,8 @@ dates are arguments.
 
 Tables kept in a store:
 
-- ``price_history``: the loaded bars, partitioned by bar month; a run is appended once
-  (runs already present are skipped, so a retried load adds nothing).
+- ``price_history``: the loaded bars, partitioned by load run; a retried load replaces its
+  own partitions, so it adds nothing and repairs a half-written one.
 - ``trend_results``: fitted trends, one partition per model run.
 - ``universe``, ``attributes``, ``ratings``, ``holders``, ``outcomes``: replaced snapshots.
 - ``stage/...``: hand-over tables between steps.
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import ratings as rt
 from marketlens.operators import trends as tr
-from marketlens.operators.joins import sized_broadcast
 from marketlens.sources import feeds, loads, schemas
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import export_csv
@@ -49,17 +48,22 @@ def build_universe_job(listings: DataFrame, store: TableStore, csv_path: str | N
     return universe
 
 
+def append_history(store: TableStore, bars: DataFrame, part: str = "load") -> None:
+    """Adds kept bars to the history, each load run in partitions of its own."""
+    store.append_run(bars, HISTORY_TABLE, "refresh_date", part, cluster_by=("stock",))
+
+
 def replay_loads(bars: DataFrame, store: TableStore) -> DataFrame:
     """Stages every landed run, then appends each run's kept rows (global high-water mark)
     to the history table, one partition per run; replaying again changes nothing."""
     staged = store.save_stage(bars, "incoming")
-    store.append_new_runs(loads.load_history(staged), HISTORY_TABLE, "refresh_date")
+    append_history(store, loads.load_history(staged))
     return read_history(store)
 
 
 def replay_loads_per_stock(bars: DataFrame, store: TableStore) -> DataFrame:
     """Like ``replay_loads`` with the per-stock rule (a missed stock is filled in later)."""
-    store.append_new_runs(loads.load_history_per_stock(bars), HISTORY_TABLE, "refresh_date")
+    append_history(store, loads.load_history_per_stock(bars))
     return read_history(store)
 
 
@@ -71,15 +75,14 @@ def load_run(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFr
     """One nightly incremental load of the run stamped ``run_ts``.
 
     Stages the run, reads the history's greatest date from earlier runs only, and appends
-    the bars dated after it. A run already in the history is skipped, so loading the same
-    run again adds nothing.
+    the bars dated after it. Loading the same run again replaces its own rows.
     """
     ts = F.lit(run_ts).cast("timestamp")
     staged = store.save_stage(batch.where(F.col("refresh_date") == ts).select(*schemas.HISTORY_COLUMNS),
                               "incoming_run")
     earlier = read_history(store).where(F.col("refresh_date") < ts)
     kept = loads.append_new_bars(earlier, staged)
-    store.append_new_runs(kept, HISTORY_TABLE, "refresh_date")
+    append_history(store, kept)
     return read_history(store).where(F.col("refresh_date") == ts)
 
 
@@ -120,7 +123,7 @@ def append_trend_run(store: TableStore, trends: DataFrame) -> DataFrame:
 
 def trend_model_job(history: DataFrame, universe_one: DataFrame, store: TableStore,
                     run_ts: dt.datetime, as_of: dt.date | None = None, days: int = TREND_DAYS,
-                    min_rows: int = MIN_ROWS) -> DataFrame:
+                    min_rows: float = MIN_ROWS) -> DataFrame:
     """Gate, clean (saved as a stage table), fit and append one model run; returns the run."""
     clean, _ = clean_price_window(history, universe_one, as_of, days, min_rows)
     staged = store.save_stage(clean, "clean_window")
@@ -163,12 +166,12 @@ def fit_model_runs(history: DataFrame, runs: DataFrame, universe_one: DataFrame,
              .where(F.coalesce(F.col("_rows"), F.lit(0)) > min_rows).select("as_of"))
     sliding = tr.sliding_trend_sums(history, gates, universe_one, days)
     rest = gates.join(sliding.select("as_of").distinct(), "as_of", "left_anti")
-    window_days = sized_broadcast(rest.select("as_of", F.explode(
-        F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date")))
+    window_days = rest.select("as_of", F.explode(
+        F.sequence(F.date_sub("as_of", days), F.col("as_of"))).alias("date"))
     cleaned = tr.clean_window(history.join(window_days, "date"), universe_one, by=["as_of"])
     sums = sliding.unionByName(tr.trend_sums(cleaned, "date_order", by=["as_of"]))
     fits = tr.finish_trends(sums, F.lit(None).cast("timestamp"), by=["as_of"])
-    fits = fits.drop("model_date").join(sized_broadcast(runs.select("model_date", "as_of")), "as_of")
+    fits = fits.drop("model_date").join(runs.select("model_date", "as_of"), "as_of")
     return fits.select(*schemas.TREND_COLUMNS)
 
 
@@ -191,15 +194,13 @@ def refresh_side_feeds(store: TableStore, payloads: DataFrame, rating_events: Da
 def nightly_refresh(store: TableStore, batch: DataFrame, run_ts: dt.datetime, universe_one: DataFrame,
                     payloads: DataFrame, rating_events: DataFrame, holder_positions: DataFrame,
                     days: int = TREND_DAYS, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The scheduled job for one run: status check, load, side feeds, gate, clean, fit, append.
+    """The scheduled job for one run: load, side feeds, gate, clean, fit, append.
 
-    Returns the model run's rows (none when the gate fails). Rerunning for the same run stamp
+    The load keeps bars dated after the history's last date, on whatever weekday the run falls, so
+    an up-to-date history stays as it is. Returns the model run's rows (none when the gate fails). Rerunning for the same run stamp
     rewrites identical partitions and snapshots, so it returns the same rows and adds nothing.
     """
-    earlier = read_history(store).where(F.col("refresh_date") < F.lit(run_ts).cast("timestamp"))
-    status = loads.load_status(earlier, run_ts).first()["status"]
-    if status == "load":
-        load_run(store, batch, run_ts)
+    load_run(store, batch, run_ts)
     refresh_side_feeds(store, payloads, rating_events, holder_positions)
     history = read_history(store).where(F.col("refresh_date") <= F.lit(run_ts).cast("timestamp"))
     return trend_model_job(history, universe_one, store, run_ts, days=days, min_rows=min_rows)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
-from marketlens.operators import correlation, forecast, quality, ratings, screens, series, smoothing, stats
+from marketlens.operators import correlation, forecast, quality, ratings, screens, series, smoothing, stats, trends
+from marketlens.operators.ranking import distributed_rank
 from marketlens.plans import jobs
 from marketlens.sources import feeds, loads, schemas
 from marketlens.sources.store import session_store
@@ -119,7 +120,7 @@ def append_new_bars(spark: SparkSession, folder: str) -> DataFrame:
     run = _latest_run_stamp(bars)
     store = session_store(spark, "append_new_bars")
     earlier = bars.where(F.col("refresh_date") < F.lit(run))
-    store.append_new_runs(loads.load_history(earlier), jobs.HISTORY_TABLE, "refresh_date")
+    jobs.append_history(store, loads.load_history(earlier))
     return jobs.load_run(store, bars, run)
 
 
@@ -168,6 +169,17 @@ def trend_model(spark: SparkSession, folder: str) -> DataFrame:
                                 session_store(spark, "trend_model"), RUN_TS)
 
 
+def trend_model_scaled_gate(spark: SparkSession, folder: str, share: float = 0.9) -> DataFrame:
+    """The nightly trend run with a gate that fits the data's size: the last date must have more
+    bars than ``share`` times the median of the window's dates."""
+    h = history(spark, folder)
+    as_of = jobs.greatest_date(h)
+    window = h if as_of is None else trends.trailing_window(h, as_of, jobs.TREND_DAYS)
+    usual = window.groupBy("date").count().agg(F.median("count")).first()[0] or 0
+    return jobs.trend_model_job(h, universe_one(spark, folder), session_store(spark, "trend_model_scaled_gate"),
+                                RUN_TS, as_of, min_rows=share * usual)
+
+
 def trend_two_year(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.two_year_trends(history(spark, folder), universe_one(spark, folder), RUN_TS)
 
@@ -177,8 +189,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bars = t.price_bars
     run = _latest_run_stamp(bars)
     store = session_store(spark, "nightly_refresh")
-    store.append_new_runs(loads.load_history(bars.where(F.col("refresh_date") < F.lit(run))),
-                          jobs.HISTORY_TABLE, "refresh_date")
+    jobs.append_history(store, loads.load_history(bars.where(F.col("refresh_date") < F.lit(run))))
     return jobs.nightly_refresh(store, bars, run, universe_one(spark, folder), t.info_payloads,
                                 t.rating_events, t.holder_positions)
 
@@ -431,8 +442,7 @@ def first_last_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranked_growth(df: DataFrame) -> DataFrame:
-    from marketlens.operators.ranking import rank_rows
-    out = rank_rows(df, F.col("growth_rate").desc_nulls_last(), F.col("stock").asc())
+    out = distributed_rank(df, F.col("growth_rate").desc_nulls_last(), F.col("stock").asc())
     return out.select("stock", "start_date", "start_price", "end_date", "end_price", "growth_rate",
                       "pos_growth", "rank")
 

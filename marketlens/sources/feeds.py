@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import nan_to_null, parse_money, parse_percent
-from marketlens.operators.joins import sized_broadcast
 from marketlens.sources.schemas import HISTORY_COLUMNS
 
 MIN_MARKET_CAP = 1_000_000.0
@@ -60,7 +59,7 @@ def ingest_universe_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
     A semi join: several universe rows for the same (symbol, se) do not multiply bars.
     """
-    keys = sized_broadcast(universe.select(F.col("symbol").alias("stock"), "se").distinct())
+    keys = universe.select(F.col("symbol").alias("stock"), "se").distinct()
     return bars.join(keys, ["stock", "se"], "left_semi").select(*HISTORY_COLUMNS)
 
 
@@ -74,8 +73,8 @@ def adjust_bars(bars: DataFrame) -> DataFrame:
     close = nan_to_null("close")
     factor = F.when(close != 0, F.try_divide(adj, close))
     raw = adj.isNotNull()
-    out = {c: F.when(raw, F.col(c) * factor).otherwise(F.col(c)) for c in ("open", "high", "low")}
-    out["close"] = F.when(raw, F.when(factor.isNotNull(), adj)).otherwise(F.col("close"))
+    out = {c: F.when(raw, nan_to_null(c) * factor).otherwise(nan_to_null(c)) for c in ("open", "high", "low")}
+    out["close"] = F.when(raw, F.when(factor.isNotNull(), adj)).otherwise(close)
     return bars.withColumns(out).select(*HISTORY_COLUMNS)
 
 
@@ -86,7 +85,7 @@ def latest_pull(df: DataFrame, key: str = "stock", stamp: str = "refresh_date")
     result (one row per key) is joined back behind a size check.
     """
     latest = df.groupBy(key).agg(F.max(stamp).alias(stamp))
-    return df.join(sized_broadcast(latest), [key, stamp], "left_semi").select(*df.columns)
+    return df.join(latest, [key, stamp], "left_semi").select(*df.columns)
 
 
 def ingest_ratings(rating_events: DataFrame) -> DataFrame:

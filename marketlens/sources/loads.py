@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import is_weekday, market_date
-from marketlens.operators.joins import sized_broadcast
 from marketlens.sources.schemas import HISTORY_COLUMNS
 
 
@@ -41,17 +40,14 @@ def run_marks(bars: DataFrame, start_mark: dt.date | None = None) -> DataFrame:
     return runs.withColumn("as_of", F.greatest("mark", "run_last_date"))
 
 
-def load_history(bars: DataFrame, start_mark: dt.date | None = None,
-                 max_runs: int | None = None) -> DataFrame:
+def load_history(bars: DataFrame, start_mark: dt.date | None = None) -> DataFrame:
     """Replays every run with the global high-water-mark rule; nine history columns.
 
     From the first run every row is kept (unless a ``start_mark`` from earlier loads is
     given); from later runs only rows dated after the mark, so late, re-delivered and missed
-    bars are dropped. Kept rows keep their repeats. ``max_runs`` states a known bound on the
-    number of runs (a stream batch), which makes the size check unnecessary.
+    bars are dropped. Kept rows keep their repeats.
     """
     marks = run_marks(bars, start_mark).select("refresh_date", "mark")
-    marks = F.broadcast(marks) if max_runs is not None else sized_broadcast(marks)
     kept = bars.join(marks, "refresh_date").where(F.col("date") > F.coalesce("mark", earliest()))
     return kept.select(*HISTORY_COLUMNS)
 
@@ -76,12 +72,6 @@ def append_new_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.where(F.col("date") > mark).select(*HISTORY_COLUMNS)
 
 
-def append_new_bars_per_stock(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of an incoming run whose (stock, date) the history does not hold yet."""
-    held = history.select("stock", "date").distinct()
-    return batch.join(held, ["stock", "date"], "left_anti").select(*HISTORY_COLUMNS)
-
-
 def load_status(history: DataFrame, run_ts: dt.datetime, zone: str = "America/New_York") -> DataFrame:
     """One row: is the history up to date for a run at ``run_ts``, or should it load or skip?
 

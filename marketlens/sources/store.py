@@ -4,7 +4,7 @@ A ``TableStore`` is a folder on shared storage. Three write disciplines cover ev
 
 - ``replace_snapshot``: the whole table is replaced in one overwrite (universe, attributes,
   ratings, holders, outcomes).
-- ``append_run``: rows of one load or model run go to their own partition with dynamic
+- ``append_run``: rows of each load or model run go to partitions of their own with dynamic
   partition overwrite, so a retried run replaces its own rows and never doubles them.
 - ``save_stage``: a job hands a table to the next step; reading it back also cuts lineage.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RUN_KEY = "run_key"
-MONTH_KEY = "bar_month"
+PART_KEY = "run_part"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,8 +43,8 @@ def session_store(spark: SparkSession, job: str) -> "TableStore":
 
 
 def run_key(c: str) -> F.Column:
-    """Partition value of a run stamp, e.g. 20220701013000."""
-    return F.date_format(F.col(c), "yyyyMMddHHmmss")
+    """Partition value of a run stamp, to the microsecond, e.g. run-20220701013000000000."""
+    return F.date_format(F.col(c), "'run-'yyyyMMddHHmmssSSSSSS")
 
 
 class TableStore:
@@ -70,40 +70,20 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, df.schema)
 
-    def append_run(self, df: DataFrame, name: str, run_col: str) -> None:
-        """Adds the rows of one model run; rows of a run already present are replaced
-        (dynamic overwrite of the run's own partition)."""
-        (df.withColumn(RUN_KEY, run_key(run_col))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_KEY)
-         .parquet(self.path(name)))
-
-    def run_stamps(self, name: str, run_col: str) -> DataFrame | None:
-        """Distinct run stamps already in a table (reads one column), or None if it is absent."""
-        try:
-            return self.spark.read.parquet(self.path(name)).select(run_col).distinct()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-
-    def append_new_runs(self, df: DataFrame, name: str, run_col: str, date_col: str = "date",
-                        cluster_by: tuple[str, ...] = ("stock",)) -> None:
-        """Appends the rows of runs the table does not hold yet; runs already present are
-        skipped, so loading a run twice adds nothing.
+    def append_run(self, df: DataFrame, name: str, run_col: str, part: str = "load",
+                   cluster_by: tuple[str, ...] = ()) -> None:
+        """Adds the rows of load or model runs; each run has partitions of its own.
 
-        The table is partitioned by the month of ``date_col`` (so date filters prune files);
-        rows are range-partitioned by (month, ``cluster_by``) first, which keeps a large run
-        spread over many tasks and writes few files per month.
+        Rows that the same ``part`` of a run has written before are replaced, so a retried or
+        half-written load ends complete and nothing is doubled. A run that arrives in several
+        pieces gives each piece another ``part``. With ``cluster_by`` large runs are spread over
+        many tasks by those columns.
         """
-        existing = self.run_stamps(name, run_col)
-        if existing is not None:
-            from marketlens.operators.joins import sized_broadcast
-            df = df.join(sized_broadcast(existing), run_col, "left_anti")
-        keyed = df.withColumn(MONTH_KEY, F.date_format(F.col(date_col), "yyyy-MM"))
-        (keyed.repartitionByRange(MONTH_KEY, *[c for c in cluster_by if c in df.columns])
-         .write.mode("append").partitionBy(MONTH_KEY).parquet(self.path(name)))
+        keyed = df.withColumn(RUN_KEY, run_key(run_col)).withColumn(PART_KEY, F.lit(part))
+        if cluster_by:
+            keyed = keyed.repartitionByRange(RUN_KEY, *cluster_by)
+        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RUN_KEY, PART_KEY).parquet(self.path(name)))
 
     def save_stage(self, df: DataFrame, name: str) -> DataFrame:
         """Writes a stage table and returns it read back from storage."""

@@ -1,20 +1,20 @@
 """The nightly load as a stream: landed run files in, price history (and model runs) out.
 
-The source is a folder where the price feed lands one Parquet file per load run, oldest run
-first. ``readStream`` with ``maxFilesPerTrigger`` turns each file (run) into a micro-batch,
-and ``foreachBatch`` applies the loader's rule:
+The source is a folder where the price feed lands the Parquet files of one load run after the
+other. A micro-batch may hold several runs, one run, or a part of one; ``foreachBatch`` applies
+the loader's rule to it:
 
-- the high-water mark of a batch comes from earlier batches only (history rows with an
-  earlier ``refresh_date``), so replaying a batch after a failure computes the same rows;
+- a run's high-water mark comes from earlier runs only (history rows with an earlier
+  ``refresh_date``), so all parts of a run get the same mark, and so does a replayed batch;
 - runs inside one batch are applied in ``refresh_date`` order with a running mark;
-- runs the history already holds are skipped on append, so a replayed batch adds nothing;
+- each batch writes its part of a run to a partition of its own, which a replay replaces;
 - bars dated at or before the mark are late and are dropped (``withWatermark`` would not do
   this: it only bounds state in stateful operators).
 
-The checkpoint folder records which files were consumed, so a stopped stream resumes with
-the next run. ``stream_trends`` also refits the trailing-window trend after every run of a
-batch and appends one model run per run stamp (dynamic overwrite of that run's partition);
-a run whose completeness gate fails appends nothing.
+A run must have landed whole before the next one lands. The checkpoint folder records which files
+were consumed, so a stopped stream resumes with the next ones. ``stream_trends`` also refits the
+trailing-window trend for every run of a batch and writes one model run per run stamp, again when
+more of the run arrives; a run whose completeness gate fails appends nothing.
 """
 
 from __future__ import annotations
@@ -28,25 +28,27 @@ from marketlens.sources import loads, schemas
 from marketlens.sources.store import TableStore
 
 
-def bar_stream(spark: SparkSession, source: str, runs_per_batch: int = 1) -> DataFrame:
-    """Landed bars as a stream, ``runs_per_batch`` run files per micro-batch."""
-    return (spark.readStream.schema(schemas.PRICE_BARS)
-            .option("maxFilesPerTrigger", runs_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(source))
+def bar_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed bars as a stream, at most ``files_per_batch`` files in a micro-batch."""
+    reader = spark.readStream.schema(schemas.PRICE_BARS).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
-def load_batch(store: TableStore, batch: DataFrame, runs_per_batch: int) -> DataFrame | None:
-    """Applies one micro-batch of runs to the history; returns the batch's runs with their
-    as-of dates (model_date, as_of), or None for an empty batch."""
+def load_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Applies one micro-batch to the history; returns the stamps of its runs with their as-of
+    dates (model_date, as_of), or None for an empty batch."""
     first_run = batch.agg(F.min("refresh_date")).first()[0]
     if first_run is None:
         return None
     earlier = jobs.read_history(store).where(F.col("refresh_date") < F.lit(first_run))
-    start_mark = jobs.greatest_date(earlier)
-    kept = loads.load_history(batch, start_mark, max_runs=runs_per_batch)
-    store.append_new_runs(kept, jobs.HISTORY_TABLE, "refresh_date")
-    return jobs.model_runs(batch, start_mark)
+    kept = loads.load_history(batch, jobs.greatest_date(earlier))
+    jobs.append_history(store, kept, part=f"batch-{batch_id}")
+    # The as-of dates need the whole run, also what came with earlier batches.
+    last_dates = jobs.read_history(store).select("refresh_date", "date")
+    runs = jobs.model_runs(last_dates.unionByName(batch.select("refresh_date", "date")))
+    return runs.join(batch.select(F.col("refresh_date").alias("model_date")).distinct(), "model_date", "left_semi")
 
 
 def refit_batch(store: TableStore, runs: DataFrame, universe_one: DataFrame,
@@ -59,27 +61,27 @@ def refit_batch(store: TableStore, runs: DataFrame, universe_one: DataFrame,
 
 
 def stream_bars(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                runs_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts the load stream; with ``available_now`` it processes what has landed and stops."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch, runs_per_batch)
+        load_batch(store, batch, batch_id)
 
-    writer = bar_stream(spark, source, runs_per_batch).writeStream.foreachBatch(process)
+    writer = bar_stream(spark, source, files_per_batch).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()
 
 
 def stream_trends(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                  universe_one: DataFrame, runs_per_batch: int = 1, days: int = jobs.TREND_DAYS,
+                  universe_one: DataFrame, files_per_batch: int | None = None, days: int = jobs.TREND_DAYS,
                   min_rows: int = jobs.MIN_ROWS, available_now: bool = True) -> StreamingQuery:
-    """Starts the load-and-refit stream: each run is loaded, then one model run is appended."""
+    """Starts the load-and-refit stream: each run is loaded, then its model run is written."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        runs = load_batch(store, batch, runs_per_batch)
+        runs = load_batch(store, batch, batch_id)
         if runs is not None:
             refit_batch(store, runs, universe_one, days, min_rows)
 
-    writer = bar_stream(spark, source, runs_per_batch).writeStream.foreachBatch(process)
+    writer = bar_stream(spark, source, files_per_batch).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()

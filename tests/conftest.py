@@ -1,12 +1,8 @@
-import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
-UTC = dt.timezone.utc
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     builder = (SparkSession.builder.master("local[4]").appName("marketlens-tests")
@@ -29,25 +25,3 @@ def data_dir():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def ts(*parts):
-    return dt.datetime(*parts, tzinfo=UTC)
-
-
-def d(text):
-    return dt.date.fromisoformat(text)
-
-
-BAR_DDL = ("date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, "
-           "volume BIGINT, se STRING, stock STRING, refresh_date TIMESTAMP")
-
-
-def bars(spark, rows):
-    """Price bars from (date, close, stock, refresh_date[, se]) tuples; other prices = close."""
-    full = []
-    for r in rows:
-        date, close, stock, run = r[:4]
-        se = r[4] if len(r) > 4 else "NASDAQ"
-        full.append((d(date), close, close, close, close, None, 100, se, stock, run))
-    return spark.createDataFrame(full, BAR_DDL)

@@ -68,7 +68,7 @@ def test_grade_scores_are_exact(spark):
 
 
 def test_market_date_and_weekday(spark):
-    from conftest import ts
+    from market_rows import ts
     df = spark.createDataFrame([(ts(2022, 3, 5, 1, 30),)], "t timestamp")
     row = df.select(C.market_date("t").alias("ny"), C.is_weekday(C.market_date("t")).alias("wd")).first()
     assert str(row.ny) == "2022-03-04" and row.wd is True

@@ -1,6 +1,6 @@
 import itertools
 
-from conftest import bars, d, ts
+from market_rows import bars, d, ts
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs
@@ -62,8 +62,7 @@ def test_load_history_per_stock_fills_missed_stock(spark):
 def test_append_new_bars_and_rerun_adds_nothing(spark):
     df = landed(spark)
     store = session_store(spark, "test-append")
-    store.append_new_runs(loads.load_history(df.where(F.col("refresh_date") < F.lit(R4))),
-                          jobs.HISTORY_TABLE, "refresh_date")
+    jobs.append_history(store, loads.load_history(df.where(F.col("refresh_date") < F.lit(R4))))
     first = jobs.load_run(store, df, R4).count()
     again = jobs.load_run(store, df, R4).count()
     assert first == again == 3 - 1  # the B 01-04 row of run 4 is at the mark
@@ -93,3 +92,34 @@ def test_load_duplicates(spark):
     out = {(r.stock, str(r.date)): r.copies for r in
            loads.load_duplicates(hist, df.where(F.col("refresh_date") == F.lit(R4))).collect()}
     assert out == {("B", "2022-01-03"): 2, ("A", "2022-01-04"): 2}
+
+
+def test_files_landed_later_are_seen_in_the_same_session(spark, tmp_path):
+    folder = f"{tmp_path}/bars"
+    df = landed(spark)
+    df.where(F.col("refresh_date") <= F.lit(R2)).write.parquet(folder)
+    assert loads.load_history(spark.read.parquet(folder)).count() == 6
+    df.where(F.col("refresh_date") > F.lit(R2)).write.mode("append").parquet(folder)
+    assert loads.load_history(spark.read.parquet(folder)).count() == loads.load_history(df).count()
+
+
+def test_runs_a_microsecond_apart_and_a_half_written_run(spark):
+    store = session_store(spark, "test-runs")
+    one, two = R1.replace(microsecond=1), R1.replace(microsecond=2)
+    rows = bars(spark, [("2022-01-03", 1.0, "A", one), ("2022-01-03", 2.0, "B", one), ("2022-01-04", 3.0, "A", two)])
+    jobs.append_history(store, rows.where("stock = 'A'"))  # run one is cut short
+    jobs.append_history(store, rows.where(F.col("refresh_date") == F.lit(one)))
+    assert sorted(r.close for r in jobs.read_history(store).collect()) == [1.0, 2.0, 3.0]
+
+
+def test_weekend_refresh_loads_and_reruns_alike(spark, monkeypatch):
+    sunday = ts(2022, 1, 9, 12)
+    monkeypatch.setattr(jobs, "refresh_side_feeds", lambda *a: None)
+    store = session_store(spark, "test-weekend")
+    rows = bars(spark, [(f"2022-01-0{day}", float(day), "A", sunday) for day in range(3, 8)])
+    universe = spark.createDataFrame([("A", "A Corp", "US", 2000, "Tech", "Chips")],
+                                     "symbol string, name string, country string, ipo_year int, sector string, industry string")
+    runs = [[tuple(r) for r in jobs.nightly_refresh(store, rows, sunday, universe, None, None, None, min_rows=0).collect()]
+            for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) == 1
+    assert jobs.read_history(store).count() == 5 and jobs.greatest_date(jobs.read_history(store)) == d("2022-01-07")

@@ -1,5 +1,5 @@
 import pytest
-from conftest import bars, d, ts
+from market_rows import bars, d, ts
 
 from marketlens.operators import ratings as rt
 
@@ -48,7 +48,7 @@ def test_outcome_rules_for_bad_prices(spark):
             (d("2022-01-04"), 1.0, 1.0, 1.0, 3.0, None, 1, "NASDAQ", "B", RUN),
             (d("2022-01-03"), 1.0, 1.0, 1.0, 2.0, None, 1, "NASDAQ", "C", RUN),
             (d("2022-01-04"), 1.0, 1.0, 1.0, 2.0, None, 1, "NASDAQ", "C", RUN)]
-    from conftest import BAR_DDL
+    from market_rows import BAR_DDL
     hist = spark.createDataFrame(rows, BAR_DDL)
     snap = ratings(spark, [(ts(2022, 1, 3), "F", "Buy", s) for s in "ABC"])
     out = {r.stock: r for r in rt.rating_outcomes(rt.rating_windows(snap, hist)).collect()}

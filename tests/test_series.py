@@ -1,5 +1,5 @@
 import pytest
-from conftest import bars, ts
+from market_rows import bars, ts
 
 from marketlens.operators import correlation, quality, series, smoothing
 

@@ -1,7 +1,7 @@
 import os
 import time
 
-from conftest import bars, ts
+from market_rows import bars, ts
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs
@@ -52,10 +52,10 @@ def test_stream_equals_batch_replay_after_restart(spark):
     landing = local(store.path("landing"))
     checkpoint = store.path("checkpoint")
     land(spark, df, landing, RUNS[:2])
-    nightly.stream_bars(spark, landing, store, checkpoint, runs_per_batch=1).awaitTermination()
+    nightly.stream_bars(spark, landing, store, checkpoint, files_per_batch=1).awaitTermination()
     assert jobs.read_history(store).count() == 6
     land(spark, df, landing, RUNS[2:])
-    nightly.stream_bars(spark, landing, store, checkpoint, runs_per_batch=1).awaitTermination()
+    nightly.stream_bars(spark, landing, store, checkpoint, files_per_batch=1).awaitTermination()
     got = sorted(map(key, jobs.read_history(store).collect()))
     want = sorted(map(key, loads.load_history(df).collect()))
     assert got == want
@@ -66,11 +66,11 @@ def test_replayed_batch_adds_nothing(spark):
     store = session_store(spark, "test-stream-replay")
     landing = local(store.path("landing"))
     land(spark, df, landing, RUNS)
-    nightly.stream_bars(spark, landing, store, store.path("checkpoint"), runs_per_batch=2).awaitTermination()
+    nightly.stream_bars(spark, landing, store, store.path("checkpoint"), files_per_batch=2).awaitTermination()
     before = jobs.read_history(store).count()
     # A replay of the last batch after a lost commit: the same runs arrive again.
     batch = df.where(F.col("refresh_date") >= F.lit(RUNS[2]))
-    nightly.load_batch(store, batch, 2)
+    nightly.load_batch(store, batch, 1)
     assert jobs.read_history(store).count() == before == loads.load_history(df).count()
 
 
@@ -84,10 +84,10 @@ def test_stream_trends_matches_replay(spark):
     landing = local(store.path("landing"))
     checkpoint = store.path("checkpoint")
     land(spark, df, landing, RUNS[:3])
-    nightly.stream_trends(spark, landing, store, checkpoint, universe_one, runs_per_batch=1,
+    nightly.stream_trends(spark, landing, store, checkpoint, universe_one, files_per_batch=1,
                           min_rows=1).awaitTermination()
     land(spark, df, landing, RUNS[3:])
-    nightly.stream_trends(spark, landing, store, checkpoint, universe_one, runs_per_batch=1,
+    nightly.stream_trends(spark, landing, store, checkpoint, universe_one, files_per_batch=1,
                           min_rows=1).awaitTermination()
     got = nightly.results(store).collect()
     want = jobs.replay_trend_runs(df, universe_one, min_rows=1).collect()
@@ -98,3 +98,18 @@ def test_stream_trends_matches_replay(spark):
     # Run 3 ends on 01-04 with 2 bars; the gate needs more than 1, so every run passes here.
     assert {r.model_date for r in got} == {r.replace(tzinfo=None) for r in RUNS}
     assert store.read(jobs.RESULTS_TABLE, schemas.TREND_RESULTS).count() == len(got)
+
+
+def test_run_in_several_files_is_loaded_whole(spark):
+    df = landed(spark)
+    store = session_store(spark, "test-stream-parts")
+    landing = local(store.path("landing"))
+    for i, rows in enumerate(df.where(F.col("refresh_date") == F.lit(RUNS[0])).collect()):
+        spark.createDataFrame([rows], df.schema).coalesce(1).write.parquet(f"{landing}/first-{i}")
+    nightly.stream_bars(spark, landing, store, store.path("checkpoint"), files_per_batch=1).awaitTermination()
+    assert jobs.read_history(store).count() == 4
+    df.where(F.col("refresh_date") == F.lit(RUNS[1])).repartition(2).write.parquet(f"{landing}/second")
+    nightly.stream_bars(spark, landing, store, store.path("checkpoint"), files_per_batch=1).awaitTermination()
+    got = sorted(map(key, jobs.read_history(store).collect()))
+    want = loads.load_history(df.where(F.col("refresh_date") <= F.lit(RUNS[1])))
+    assert got == sorted(map(key, want.collect()))

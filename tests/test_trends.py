@@ -1,5 +1,5 @@
 import pytest
-from conftest import bars, d, ts
+from market_rows import bars, d, ts
 from pyspark.sql import functions as F
 
 from marketlens.operators import trends as tr
