@@ -6,8 +6,8 @@ dates are arguments.
 
 Tables kept in a store:
 
-- ``price_history``: the loaded bars, partitioned by load run; a retried load replaces its
-  own partitions, so it adds nothing and repairs a half-written one.
+- ``price_history``: the loaded bars, partitioned by load; a retried load replaces its
+  own partition, so it adds nothing and repairs a half-written one.
 - ``trend_results``: fitted trends, one partition per model run.
 - ``universe``, ``attributes``, ``ratings``, ``holders``, ``outcomes``: replaced snapshots.
 - ``stage/...``: hand-over tables between steps.
@@ -48,22 +48,22 @@ def build_universe_job(listings: DataFrame, store: TableStore, csv_path: str | N
     return universe
 
 
-def append_history(store: TableStore, bars: DataFrame, part: str = "load") -> None:
-    """Adds kept bars to the history, each load run in partitions of its own."""
-    store.append_run(bars, HISTORY_TABLE, "refresh_date", part, cluster_by=("stock",))
+def append_history(store: TableStore, bars: DataFrame, part: str) -> None:
+    """Adds the kept bars of one load to the history; ``part`` names the load."""
+    store.append_part(bars, HISTORY_TABLE, part)
 
 
 def replay_loads(bars: DataFrame, store: TableStore) -> DataFrame:
     """Stages every landed run, then appends each run's kept rows (global high-water mark)
-    to the history table, one partition per run; replaying again changes nothing."""
+    to the history table; replaying again changes nothing."""
     staged = store.save_stage(bars, "incoming")
-    append_history(store, loads.load_history(staged))
+    append_history(store, loads.load_history(staged), "replay")
     return read_history(store)
 
 
 def replay_loads_per_stock(bars: DataFrame, store: TableStore) -> DataFrame:
     """Like ``replay_loads`` with the per-stock rule (a missed stock is filled in later)."""
-    append_history(store, loads.load_history_per_stock(bars))
+    append_history(store, loads.load_history_per_stock(bars), "replay")
     return read_history(store)
 
 
@@ -82,7 +82,7 @@ def load_run(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFr
                               "incoming_run")
     earlier = read_history(store).where(F.col("refresh_date") < ts)
     kept = loads.append_new_bars(earlier, staged)
-    append_history(store, kept)
+    append_history(store, kept, f"run-{run_ts:%Y%m%d%H%M%S%f}")
     return read_history(store).where(F.col("refresh_date") == ts)
 
 

@@ -120,7 +120,7 @@ def append_new_bars(spark: SparkSession, folder: str) -> DataFrame:
     run = _latest_run_stamp(bars)
     store = session_store(spark, "append_new_bars")
     earlier = bars.where(F.col("refresh_date") < F.lit(run))
-    jobs.append_history(store, loads.load_history(earlier))
+    jobs.append_history(store, loads.load_history(earlier), "earlier")
     return jobs.load_run(store, bars, run)
 
 
@@ -189,7 +189,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bars = t.price_bars
     run = _latest_run_stamp(bars)
     store = session_store(spark, "nightly_refresh")
-    jobs.append_history(store, loads.load_history(bars.where(F.col("refresh_date") < F.lit(run))))
+    jobs.append_history(store, loads.load_history(bars.where(F.col("refresh_date") < F.lit(run))), "earlier")
     return jobs.nightly_refresh(store, bars, run, universe_one(spark, folder), t.info_payloads,
                                 t.rating_events, t.holder_positions)
 

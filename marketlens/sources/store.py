@@ -4,8 +4,8 @@ A ``TableStore`` is a folder on shared storage. Three write disciplines cover ev
 
 - ``replace_snapshot``: the whole table is replaced in one overwrite (universe, attributes,
   ratings, holders, outcomes).
-- ``append_run``: rows of each load or model run go to partitions of their own with dynamic
-  partition overwrite, so a retried run replaces its own rows and never doubles them.
+- ``append_run``, ``append_part``: rows of each model run or load go to a partition of their own
+  with dynamic partition overwrite, so a retried one replaces its own rows and never doubles them.
 - ``save_stage``: a job hands a table to the next step; reading it back also cuts lineage.
 
 ``session_store`` places a fresh store under the cluster's ``spark.checkpoint.dir`` (read from
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RUN_KEY = "run_key"
-PART_KEY = "run_part"
+PART_KEY = "load_part"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,20 +70,19 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, df.schema)
 
-    def append_run(self, df: DataFrame, name: str, run_col: str, part: str = "load",
-                   cluster_by: tuple[str, ...] = ()) -> None:
-        """Adds the rows of load or model runs; each run has partitions of its own.
-
-        Rows that the same ``part`` of a run has written before are replaced, so a retried or
-        half-written load ends complete and nothing is doubled. A run that arrives in several
-        pieces gives each piece another ``part``. With ``cluster_by`` large runs are spread over
-        many tasks by those columns.
-        """
-        keyed = df.withColumn(RUN_KEY, run_key(run_col)).withColumn(PART_KEY, F.lit(part))
-        if cluster_by:
-            keyed = keyed.repartitionByRange(RUN_KEY, *cluster_by)
-        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_KEY, PART_KEY).parquet(self.path(name)))
+    def append_run(self, df: DataFrame, name: str, run_col: str) -> None:
+        """Adds the rows of model runs; rows of a run already present are replaced (dynamic
+        overwrite of the run's own partition)."""
+        self._replace_partitions(df.withColumn(RUN_KEY, run_key(run_col)), name, RUN_KEY)
+
+    def append_part(self, df: DataFrame, name: str, part: str) -> None:
+        """Adds the rows of one load under the name ``part``. The same load written again replaces
+        its rows, so a retried or half-written load ends complete and nothing is doubled."""
+        self._replace_partitions(df.withColumn(PART_KEY, F.lit(part)), name, PART_KEY)
+
+    def _replace_partitions(self, df: DataFrame, name: str, key: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(key).parquet(self.path(name)))
 
     def save_stage(self, df: DataFrame, name: str) -> DataFrame:
         """Writes a stage table and returns it read back from storage."""

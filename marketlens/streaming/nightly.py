@@ -7,7 +7,7 @@ the loader's rule to it:
 - a run's high-water mark comes from earlier runs only (history rows with an earlier
   ``refresh_date``), so all parts of a run get the same mark, and so does a replayed batch;
 - runs inside one batch are applied in ``refresh_date`` order with a running mark;
-- each batch writes its part of a run to a partition of its own, which a replay replaces;
+- each batch writes its rows to a partition of its own, which a replay replaces;
 - bars dated at or before the mark are late and are dropped (``withWatermark`` would not do
   this: it only bounds state in stateful operators).
 

@@ -62,7 +62,7 @@ def test_load_history_per_stock_fills_missed_stock(spark):
 def test_append_new_bars_and_rerun_adds_nothing(spark):
     df = landed(spark)
     store = session_store(spark, "test-append")
-    jobs.append_history(store, loads.load_history(df.where(F.col("refresh_date") < F.lit(R4))))
+    jobs.append_history(store, loads.load_history(df.where(F.col("refresh_date") < F.lit(R4))), "earlier")
     first = jobs.load_run(store, df, R4).count()
     again = jobs.load_run(store, df, R4).count()
     assert first == again == 3 - 1  # the B 01-04 row of run 4 is at the mark
@@ -107,8 +107,9 @@ def test_runs_a_microsecond_apart_and_a_half_written_run(spark):
     store = session_store(spark, "test-runs")
     one, two = R1.replace(microsecond=1), R1.replace(microsecond=2)
     rows = bars(spark, [("2022-01-03", 1.0, "A", one), ("2022-01-03", 2.0, "B", one), ("2022-01-04", 3.0, "A", two)])
-    jobs.append_history(store, rows.where("stock = 'A'"))  # run one is cut short
-    jobs.append_history(store, rows.where(F.col("refresh_date") == F.lit(one)))
+    jobs.load_run(store, rows.where("stock = 'A'"), one)  # cut short
+    jobs.load_run(store, rows, one)
+    jobs.load_run(store, rows, two)
     assert sorted(r.close for r in jobs.read_history(store).collect()) == [1.0, 2.0, 3.0]
 
 
