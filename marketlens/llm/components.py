@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from marketlens.llm.frames import checkpointed
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node hangs below one other at most, and nothing hangs below it then."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return counts.where("above > 1 or above = 1 and below = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its least node.
 
@@ -18,12 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     alone = edges.where("a = b").select(F.col("a").alias("node"))
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
-        links = checkpointed(links)
-        before, state = state, links.agg(F.count("a"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if state == before:
-            break
+    while not _only_stars(links := checkpointed(links)):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
