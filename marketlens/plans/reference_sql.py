@@ -120,15 +120,19 @@ FROM price_bars b WHERE EXISTS (SELECT 1 FROM universe u WHERE u.symbol = b.stoc
 
 ADJUST_BARS = """
 WITH f AS (
-    SELECT *, CASE WHEN (CAST(adj_close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE adj_close END AS adj,
-              CASE WHEN (CAST(close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE close END AS c
+    SELECT * REPLACE (
+        CASE WHEN CAST(open AS VARCHAR) NOT ILIKE '%nan' THEN open END AS open,
+        CASE WHEN CAST(high AS VARCHAR) NOT ILIKE '%nan' THEN high END AS high,
+        CASE WHEN CAST(low AS VARCHAR) NOT ILIKE '%nan' THEN low END AS low,
+        CASE WHEN CAST(close AS VARCHAR) NOT ILIKE '%nan' THEN close END AS close,
+        CASE WHEN CAST(adj_close AS VARCHAR) NOT ILIKE '%nan' THEN adj_close END AS adj_close)
     FROM price_bars
 )
 SELECT date,
-       CASE WHEN adj IS NULL THEN open ELSE open * (CASE WHEN c <> 0 THEN adj / c END) END AS open,
-       CASE WHEN adj IS NULL THEN high ELSE high * (CASE WHEN c <> 0 THEN adj / c END) END AS high,
-       CASE WHEN adj IS NULL THEN low ELSE low * (CASE WHEN c <> 0 THEN adj / c END) END AS low,
-       CASE WHEN adj IS NULL THEN close ELSE (CASE WHEN c <> 0 THEN adj END) END AS close,
+       CASE WHEN adj_close IS NULL THEN open WHEN close <> 0 THEN open * (adj_close / close) END AS open,
+       CASE WHEN adj_close IS NULL THEN high WHEN close <> 0 THEN high * (adj_close / close) END AS high,
+       CASE WHEN adj_close IS NULL THEN low WHEN close <> 0 THEN low * (adj_close / close) END AS low,
+       CASE WHEN adj_close IS NULL THEN close WHEN close <> 0 THEN adj_close END AS close,
        volume, se, stock, refresh_date
 FROM f"""
 

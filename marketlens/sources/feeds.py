@@ -66,7 +66,8 @@ def ingest_universe_prices(bars: DataFrame, universe: DataFrame) -> DataFrame:
 def adjust_bars(bars: DataFrame) -> DataFrame:
     """Puts bars on the dividend-adjusted basis: OHLC times adj_close / close.
 
-    Rows without an adjusted close (NULL or NaN) are already adjusted and pass unchanged; a
+    Rows without an adjusted close are already adjusted and keep their prices. NaN counts as
+    NULL everywhere, also in the result; a
     NULL, NaN or zero close gives NULL prices. ``close`` becomes ``adj_close`` exactly.
     """
     adj = nan_to_null("adj_close")
