@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import checkpointed, map_texts
+from marketlens.llm.frames import checkpointed, join_counted, map_texts
 from marketlens.llm.text import (LOWER, WHITE_SPACE, keep_rows_bytes, mix, pieces, ranges,
                                  span_hash, utf8)
 
@@ -156,7 +156,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     common = (found.select("key", "check", "doc_id").distinct()
               .groupBy("key", "check").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first"))
               .where(F.col("docs") >= min_docs))
-    drops = found.join(common, ["key", "check"])
+    drops = join_counted(found, checkpointed(common), ["key", "check"], "docs")
     if keep_first:
         drops = drops.where(~F.col("doc_id").eqNullSafe(F.col("first")))
     drops = (drops.groupBy(F.col("doc_id").alias("_id"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.llm.text import PIECE_BYTES, pieces
@@ -48,3 +49,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, keys: list[str], count: str, share: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``keyed``, which has one row for each key and the ``count`` of its rows.
+
+    A key with more than one ``share``-th of all counted rows would load one task. There are fewer
+    than ``share`` such keys, so they are broadcast and their rows stay where they are; only rows of
+    rarer keys are shuffled. ``keyed`` is read several times and should be a written table.
+    """
+    total = keyed.agg(F.sum(count)).first()[0] or 0
+    often = F.broadcast(keyed.where(F.col(count) > total / share))
+    rare = keyed.where(F.col(count) <= total / share)
+    return rows.join(often, keys).unionByName(rows.join(often.select(keys), keys, "left_anti").join(rare, keys))

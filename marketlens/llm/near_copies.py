@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.frames import checkpointed
+from marketlens.llm.frames import checkpointed, join_counted
 from marketlens.llm.text import ALPHANUMERIC, mix, pieces, span_hash, split_words, utf8, windows
 
 FULL_PREFIX = 12
@@ -134,11 +134,13 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, trees
     digest = ["digest", "check"]
     classes = signed.groupBy(*digest).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     classes = checkpointed(classes.where("rep is not null"))
-    nodes = (signed.join(classes.select(*digest, F.col("rep").alias("doc_id")), [*digest, "doc_id"], "left_semi")
-             .dropDuplicates(["doc_id"]).select("doc_id", F.posexplode("branches").alias("tree", "branch")))
-    shared = (nodes.groupBy("tree", "branch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last"))
-    edges = nodes.join(shared, ["tree", "branch"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    nodes = checkpointed(signed.join(classes.select(*digest, F.col("rep").alias("doc_id")), [*digest, "doc_id"], "left_semi")
+                         .dropDuplicates(["doc_id"]).select("doc_id", "branches"))
+    nodes = nodes.select("doc_id", F.posexplode("branches").alias("tree", "branch"))
+    shared = checkpointed(nodes.groupBy("tree", "branch").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("docs")).where("first < last"))
+    edges = (join_counted(nodes, shared, ["tree", "branch"], "docs")
+             .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
     candidates = checkpointed(connected_components(edges))
     parts = (candidates.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
              .select("component", F.ceil(F.col("rows") / block_rows).cast("int").alias("parts")))
@@ -185,10 +187,11 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, trees
     found = checkpointed(sets.groupBy("component", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}, links long"))
     groups = connected_components(found.select("a", "b").where("a != b"))
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    classes = (classes.join(links, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-               .select(*digest, F.coalesce("component", "rep").alias("group_id"),
-                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = signed.select("doc_id", *digest).join(classes, digest).select("doc_id", "group_id", "n_links")
+    classes = checkpointed(
+        classes.join(links, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+        .select(*digest, "copies", F.coalesce("component", "rep").alias("group_id"),
+                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    linked = join_counted(signed.select("doc_id", *digest), classes, digest, "copies").select("doc_id", "group_id", "n_links")
     worded = linked.select(F.col("doc_id").alias("_id"), "group_id", "n_links").dropDuplicates(["_id"])
     return (docs.select("doc_id").join(worded, F.col("doc_id") == F.col("_id"), "left")
             .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
