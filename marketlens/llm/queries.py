@@ -64,8 +64,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
 
 
-#: A document is selected if it is clean with this probability.
-CLEAN_PROBABILITY = 0.75
+#: A document is selected if it is clean with this probability. Clean texts are the most common
+#: and score near 1, so a high limit costs few of them and stops most texts with a few toxic words.
+CLEAN_PROBABILITY = 0.85
 
 
 def text_ratings(labels: DataFrame) -> DataFrame:
