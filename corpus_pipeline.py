@@ -21,8 +21,10 @@ def select_clean_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes lines out that ten or more documents have."""
-    cleaned = common_lines.drop_common_lines(docs, min_docs=10)
+    """Takes lines out that ten or more documents have, but leaves them in the first of these.
+
+    Else a text with ten or more copies would be lost whole."""
+    cleaned = common_lines.drop_common_lines(docs, min_docs=10, keep_first=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
