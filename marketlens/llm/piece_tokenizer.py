@@ -4,7 +4,7 @@ The model file's protobuf is read here, and its normaliser, white-space marker,
 byte fallback are rebuilt as ``tokenizers`` components. No token can run over two characters that
 stand side by side in no piece, so texts are cut there, which in most vocabularies leaves words
 and punctuation. Each distinct part in a task is encoded once, in multithreaded batches, and
-looked up from then on. Every task compares some whole texts with the original library.
+looked up from then on. The ids of every text are compared with those of the original library.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 import struct
 from collections.abc import Iterator
 from itertools import chain
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame
 from marketlens.llm.frames import schema_with
 from marketlens.llm.text import mix, pieces, ranges, span_hash, utf8
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -220,23 +223,19 @@ def read_model(docs: DataFrame, path: str) -> bytes:
     return docs.sparkSession.read.format("binaryFile").load(path).select("content").first()[0]
 
 
-def _verify(data: bytes, texts: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+def _verify(original: SentencePieceProcessor, texts: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
     """Raises if the original library encodes one of the texts otherwise."""
-    from sentencepiece import SentencePieceProcessor
-
-    original = SentencePieceProcessor(model_proto=data)
     ends = np.cumsum(counts)
     for k, text in enumerate(texts):
         if original.encode(text) != ids[ends[k] - counts[k]:ends[k]].tolist():
             raise ValueError(f"ids differ from those of sentencepiece for {text[:200]!r}")
 
 
-def encode_texts(docs: DataFrame, model_path: str, verify_chars: int = 50_000, threads: int = 2) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Documents with token_ids, the SentencePiece ids of ``text``, n_tokens, and round_trip:
     whether the ids decode to the text again.
 
-    Every task compares its first texts, about ``verify_chars`` characters, with the original
-    library, and fails if an id differs. A null or empty text has no tokens and makes the round
+    Every text is also encoded with the original library; a task fails if an id differs. A null or empty text has no tokens and makes the round
     trip. A text does not if it holds the marker character U+2581 or if the model's normaliser
     changes it. Other columns stay; those named like a new column are replaced.
     """
@@ -245,15 +244,14 @@ def encode_texts(docs: DataFrame, model_path: str, verify_chars: int = 50_000, t
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
         tokenizer = _tokenizer(shared.value, threads)
-        left = verify_chars
+        original = SentencePieceProcessor(model_proto=shared.value)
         for piece in pieces(batches):
             texts = piece.column("text").fill_null("").to_pylist()
             ids, counts = tokenizer.encode(texts)
-            if left > 0:
-                some = int(np.searchsorted(np.cumsum([len(t) for t in texts]), left)) + 1
-                _verify(shared.value, texts[:some], ids, counts[:some])
-                left -= sum(map(len, texts[:some]))
+            _verify(original, texts, ids, counts)
             ends = np.concatenate([[0], np.cumsum(counts)])
             same = [a == b for a, b in zip(tokenizer.decode(ids, ends), texts, strict=True)]
             new = {"token_ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),

@@ -55,6 +55,19 @@ def test_unigram_model(squeeze):
     assert [i for t in texts for i in original.encode(t)] == ids.tolist()
 
 
+def test_a_wrong_id_in_any_text_is_an_error(spark, tmp_path):
+    # A made-up model that keeps plain spaces, which the rebuilt tokenizer does not support.
+    pieces = [("<unk>", 0.0, 2), ("▁", -3.0, 1), ("a", -4.0, 1), ("b", -4.0, 1)]
+    data = b"".join(field(1, field(1, p.encode()) + field(2, s) + field(3, k)) for p, s, k in pieces)
+    path = tmp_path / "spaces.model"
+    path.write_bytes(data + field(2, field(3, 1)) + field(3, field(3, 0) + field(4, 0) + field(5, 0)))
+    texts = ["ab" * 50_000, "ab", "a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert [r.n_tokens for r in encode_texts(docs.where("doc_id < 2"), str(path)).collect()] == [100_000, 2]
+    with pytest.raises(Exception, match="ids differ"):
+        encode_texts(docs, str(path)).collect()
+
+
 @pytest.mark.parametrize("rule", ["first", "most"])
 def test_tokens_per_line(spark, folder, rule):
     ranks = f"{folder}/byte_bpe_50k.tiktoken"
