@@ -20,6 +20,7 @@ from marketlens.llm.text import mix, pieces, utf8
 UNDETERMINED = "und"
 _GRAM_BITS = 40
 _TABLE = 0x20000
+_HELD_GRAMS = 500_000
 
 _letters: list[np.ndarray] = []
 
@@ -31,8 +32,8 @@ def _letter_table() -> np.ndarray:
     return _letters[0]
 
 
-def ranked_grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, n-gram, count, rank from 0) of the ``size`` most frequent n-grams of each text.
+def ranked_grams(texts: pa.Array, size: float = np.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, n-gram, count, rank from 0) of the ``size`` most frequent n-grams of each text, or all.
 
     N-grams have one to three letters of one word; a word's edge counts as a letter, but not
     alone. Ties go to the n-gram with the smaller hash."""
@@ -71,24 +72,30 @@ def ranked_grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
 def fit_profiles(docs: DataFrame, size: int = 400) -> dict[str, np.ndarray]:
     """The profile of every non-null ``lang`` of ``docs`` (text, lang), best n-gram first.
 
-    All documents count, each with the shares that its most frequent n-grams have in it, so a
-    long text weighs no more than a short one."""
+    All documents count, each with the shares that all its n-grams have in it, so a long text
+    weighs no more than a short one."""
+
+    def summed(found: dict[tuple[str, int], int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([n for n, _ in found]), "gram": pa.array([g for _, g in found], pa.int64()),
+            "weight": pa.array(found.values(), pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int], int] = {}
         for piece in pieces(batches):
-            rows, grams, counts, _ = ranked_grams(piece.column("text"), size)
-            share = (counts / np.bincount(rows, counts, piece.num_rows)[rows] * 1e6).astype(np.int64)
+            rows, grams, counts, _ = ranked_grams(piece.column("text"))
+            share = np.ceil(counts / np.bincount(rows, counts, piece.num_rows)[rows] * 1e9)
             names, which = np.unique(np.asarray(piece.column("lang").to_pylist(), object), return_inverse=True)
             keys, back = np.unique(which[rows] << _GRAM_BITS | grams, return_inverse=True)
             sums = np.bincount(back, share, len(keys)).astype(np.int64)
             for key, total in zip(keys.tolist(), sums.tolist(), strict=True):
                 name = names[key >> _GRAM_BITS], key & ((1 << _GRAM_BITS) - 1)
                 found[name] = found.get(name, 0) + total
+            if len(found) > _HELD_GRAMS:
+                yield summed(found)
+                found = {}
         if found:
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([n for n, _ in found]), "gram": pa.array([g for _, g in found], pa.int64()),
-                "weight": pa.array(found.values(), pa.int64())})
+            yield summed(found)
 
     best = Window.partitionBy("lang").orderBy(F.desc("weight"), "gram")
     rows = (docs.where("lang is not null and text is not null").select("text", "lang")
