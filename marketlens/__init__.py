@@ -14,14 +14,8 @@ Sub-packages:
 - ``operators``: DataFrame-in, DataFrame-out building blocks.
 - ``plans``: end-to-end jobs and one function per named query.
 - ``streaming``: Structured Streaming versions of the nightly load and refit.
-"""
-
-import sys
 
-from pyspark import cloudpickle
-
-# UDF bodies defined in this package are shipped to executors by value, so Python workers do
-# not need the package installed (installing it on the cluster works as well).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+``workers`` sends the package to Spark's executors, which need no copy of their own.
+"""
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

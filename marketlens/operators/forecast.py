@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.series import daily_closes, future_dates
+from marketlens.workers import share_package
 
 FORECAST_SCHEMA = ("stock string, ds date, y double, trend double, weekly double, yearly double, "
                    "yhat double, yhat_lower double, yhat_upper double, is_future boolean")
@@ -156,6 +157,7 @@ def forecast(history: DataFrame, periods: int = 60, freq: str = "D", mode: str =
     With ``train_before`` only closes dated before it are used, and the future dates follow
     the last training date.
     """
+    share_package(history.sparkSession)
     hist = history if train_before is None else history.where(F.col("date") < F.lit(train_before))
     closes = daily_closes(hist).select("stock", F.col("date").alias("ds"), F.col("close").alias("y"))
     dates = future_dates(hist, periods, freq)

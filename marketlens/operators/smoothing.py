@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.workers import share_package
+
 BLOCK = 512
 
 
@@ -53,6 +55,7 @@ def loess(x: np.ndarray, y: np.ndarray, span: float) -> np.ndarray:
 
 def smooth(points: DataFrame, key: str, x: str, y: str, span: float, out: str = "smooth") -> DataFrame:
     """Adds the LOESS value of ``y`` on ``x`` per ``key``; x must be unique within a key."""
+    share_package(points.sparkSession)
     schema = points.select(key, x, y).schema.add(out, "double")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.distributions import f_upper_tail_udf, ptukey, qtukey
 from marketlens.operators.joins import join_small
 from marketlens.operators.ranking import distributed_rank
+from marketlens.workers import share_package
 
 
 def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -160,6 +161,7 @@ def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
 def anova(df: DataFrame, value: str, group: str) -> DataFrame:
     """One-way analysis of variance: a between-groups row (named after the group column) and
     a residual row with df, sum_sq, mean_sq, F and its upper-tail p."""
+    share_package(df.sparkSession)
     g = group_moments(df, value, group)
     # One row per group: the fixed grade list bounds this window's input.
     everything = Window.partitionBy()
@@ -218,5 +220,6 @@ def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> Dat
     The group moments are a handful of rows (one per grade of a fixed list); the pairwise
     studentised-range tails are computed on them in one pandas call.
     """
+    share_package(df.sparkSession)
     g = group_moments(df, value, group).select(F.col(group).alias("grp"), "n", "mean", "ss")
     return g.groupBy().applyInPandas(_tukey_pairs(alpha), TUKEY_SCHEMA)

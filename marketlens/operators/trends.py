@@ -24,6 +24,7 @@ from marketlens.functions.columns import (finite_or_null, growth, price_at_first
 from marketlens.functions.distributions import slope_p_value_udf
 from marketlens.operators.joins import with_company
 from marketlens.sources.schemas import HISTORY_COLUMNS, TREND_COLUMNS
+from marketlens.workers import share_package
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 COMPANY_COLUMNS = ["name", "country", "ipo_year", "sector", "industry"]
@@ -134,6 +135,7 @@ def trend_sums(df: DataFrame, x: str, by: Sequence[str] = (), y: str = "close")
 
 def finish_trends(sums: DataFrame, model_date: Column | dt.datetime | None, by: Sequence[str] = ()) -> DataFrame:
     """The fourteen result columns from the per-stock sums (one row per stock and ``by`` group)."""
+    share_package(sums.sparkSession)
     fit = sums.withColumns(_fit_columns())
     p = finite_or_null(slope_p_value_udf(F.col("r_squared"), F.col("_n")))
     fit = fit.withColumns({
