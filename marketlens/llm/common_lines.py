@@ -15,12 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import checkpointed, join_counted, map_texts
-from marketlens.llm.text import (LOWER, WHITE_SPACE, keep_rows_bytes, mix, pieces, ranges,
-                                 span_hash, utf8)
+from marketlens.llm.frames import checkpointed, free_name, join_counted, map_texts
+from marketlens.llm.text import (LOWER, WHITE_SPACE, keep_rows_bytes, mix, pieces, placed_hash,
+                                 ranges, span_hash, utf8)
+from marketlens.workers import share_package
 
 SEGMENT_BITS = 1 << 20
 
+#: A random-looking value per byte, the same for a letter in either case.
+_LETTERS = mix(LOWER.astype(np.uint64), 11)
+
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, lines per row) of the lines of every row, split at newlines.
@@ -41,9 +45,9 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def line_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray,
-              min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(which lines have a key, and two 64-bit hashes of each such key): the line without outer
-    white space, A-Z lower-cased, if it has ``min_chars`` characters."""
+              min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(which lines have a key, start, end and hash of each such key): the line without outer white
+    space, A-Z lower-cased, if it has ``min_chars`` characters."""
     solid = np.flatnonzero(~WHITE_SPACE[data])
     a, b = np.searchsorted(solid, start), np.searchsorted(solid, end)
     some = np.flatnonzero(b > a)
@@ -52,8 +56,7 @@ def line_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray,
         chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         long = chars[end] - chars[start] >= min_chars
         some, start, end = some[long], start[long], end[long]
-    tables = [mix(LOWER.astype(np.uint64), seed) for seed in (11, 12)]
-    return some, *(span_hash(t[data], start, end) for t in tables)
+    return some, start, end, span_hash(_LETTERS[data], start, end)
 
 
 def _places(keys: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -73,7 +76,7 @@ def _repeat_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
         for piece in pieces(batches):
             data, offsets = utf8(piece.column("text"))
             start, end, counts = line_spans(data, offsets)
-            some, key, _ = line_keys(data, start, end, min_chars)
+            some, _, _, key = line_keys(data, start, end, min_chars)
             row = np.repeat(np.arange(len(counts)), counts)[some]
             order = np.lexsort((row, key))
             key, row = key[order], row[order]
@@ -133,6 +136,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     lines through to the exact count; the result is the same.
     """
     spark = docs.sparkSession
+    share_package(spark)
     shared = spark.sparkContext.broadcast(_repeat_filter(docs, min_chars, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +144,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
         for piece in pieces(batches):
             data, offsets = utf8(piece.column("text"))
             start, end, counts = line_spans(data, offsets)
-            some, key, check = line_keys(data, start, end, min_chars)
+            some, start, end, key = line_keys(data, start, end, min_chars)
             hit = _holds(repeated, key)
-            some, key, check = some[hit], key[hit], check[hit]
+            some, key, check = some[hit], key[hit], placed_hash(_LETTERS[data], start[hit], end[hit])
             row = np.repeat(np.arange(len(counts)), counts)[some]
             number = ranges(np.zeros(len(counts), np.int64), counts)[some]
             yield pa.RecordBatch.from_arrays(
@@ -159,13 +163,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     drops = join_counted(found, checkpointed(common), ["key", "check"], "docs")
     if keep_first:
         drops = drops.where(~F.col("doc_id").eqNullSafe(F.col("first")))
-    drops = (drops.groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.sort_array(F.collect_set("line")).alias("_drop")))
+    id_name, drop_name = free_name(docs, "id"), free_name(docs, "drop")
+    drops = (drops.groupBy(F.col("doc_id").alias(id_name))
+             .agg(F.sort_array(F.collect_set("line")).alias(drop_name)))
 
     def remove(piece: pa.RecordBatch) -> dict[str, pa.Array]:
         data, offsets = utf8(piece.column("text"))
         start, end, counts = line_spans(data, offsets)
-        drop = piece.column("_drop")
+        drop = piece.column(drop_name)
         sizes = np.asarray(drop.value_lengths().fill_null(0))
         first = np.cumsum(counts) - counts
         gone = np.zeros(len(start), bool)
@@ -186,5 +191,5 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                 "n_lines": pa.array(counts.astype(np.int64)),
                 "n_dropped": pa.array(np.bincount(row[gone], minlength=len(counts)).astype(np.int64))}
 
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_id"]), "left").drop("_id")
-    return map_texts(joined, remove, "n_lines long, n_dropped long", without=("_drop",))
+    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops[id_name]), "left")
+    return map_texts(joined, remove, "n_lines long, n_dropped long", without=(id_name, drop_name))

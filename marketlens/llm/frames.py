@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.llm.text import PIECE_BYTES, pieces
+from marketlens.workers import share_package
 
 
 def schema_with(docs: DataFrame, added: str, without: tuple[str, ...] = ()) -> StructType:
@@ -20,6 +21,14 @@ def schema_with(docs: DataFrame, added: str, without: tuple[str, ...] = ()) -> S
     return StructType([f for f in docs.schema.fields if f.name.lower() not in drop] + new.fields)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict[str, pa.Array]],
               added: str, without: tuple[str, ...] = (), size: int = PIECE_BYTES) -> DataFrame:
     """Each document with more columns, computed piece by piece on Arrow batches.
@@ -27,6 +36,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict[str, pa
     ``function`` gets a batch of whole documents and returns the arrays of the ``added``
     columns. It may also return ``text`` to replace the texts.
     """
+    share_package(docs.sparkSession)
     schema = schema_with(docs, added, without)
     names = schema.fieldNames()
 

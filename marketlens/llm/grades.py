@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.frames import map_texts
 from marketlens.llm.text import ALPHANUMERIC, LOWER, WHITE_SPACE, mix, pieces, span_hash, split_words, utf8
+from marketlens.workers import share_package
 
 BUCKETS = 1 << 20
 
@@ -107,6 +108,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = 12_000) ->
     At most ``max_rated`` rated documents are used, those whose ids come first by hash. Null
     grades are left out. Their features, not their texts, are brought to the driver.
     """
+    share_package(docs.sparkSession)
     rated = (ratings.where("grade is not null and doc_id is not null")
              .groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated))

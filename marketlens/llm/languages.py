@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.frames import map_texts
 from marketlens.llm.text import mix, pieces, utf8
+from marketlens.workers import share_package
 
 UNDETERMINED = "und"
 _GRAM_BITS = 40
@@ -74,6 +75,7 @@ def fit_profiles(docs: DataFrame, size: int = 400) -> dict[str, np.ndarray]:
 
     All documents count, each with the shares that all its n-grams have in it, so a long text
     weighs no more than a short one."""
+    share_package(docs.sparkSession)
 
     def summed(found: dict[tuple[str, int], int]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({

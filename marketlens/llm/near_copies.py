@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import connected_components
 from marketlens.llm.frames import checkpointed, join_counted
 from marketlens.llm.text import ALPHANUMERIC, mix, pieces, span_hash, split_words, utf8, windows
+from marketlens.workers import share_package
 
 FULL_PREFIX = 12
 
@@ -113,6 +114,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, trees
     Texts with equal sets are joined by a digest of the set and compared with others only once.
     Candidates of more than ``block_rows`` sets are compared block by block.
     """
+    share_package(docs.sparkSession)
     length = prefix_length(threshold, trees, recall)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")

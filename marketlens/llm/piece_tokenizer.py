@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.llm.frames import schema_with
 from marketlens.llm.text import mix, pieces, ranges, span_hash, utf8
+from marketlens.workers import share_package
 
 if TYPE_CHECKING:
     from sentencepiece import SentencePieceProcessor
@@ -239,6 +240,7 @@ def encode_texts(docs: DataFrame, model_path: str, threads: int = 2) -> DataFram
     trip. A text does not if it holds the marker character U+2581 or if the model's normaliser
     changes it. Other columns stay; those named like a new column are replaced.
     """
+    share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_model(docs, model_path))
     schema = schema_with(docs, "token_ids array<int>, n_tokens long, round_trip boolean")
     names = schema.fieldNames()
@@ -264,6 +266,7 @@ def encode_texts(docs: DataFrame, model_path: str, threads: int = 2) -> DataFram
 def decode_ids(docs: DataFrame, model_path: str, column: str = "token_ids", into: str = "decoded",
                threads: int = 2) -> DataFrame:
     """Rows with ``into``, the text of the token ids in ``column``; null ids give a null text."""
+    share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_model(docs, model_path))
     schema = schema_with(docs, f"`{into}` string")
     names = schema.fieldNames()

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import schema_with
+from marketlens.llm.frames import free_name, schema_with
 from marketlens.llm.text import (WHITE_SPACE, Words, covered, keep_rows_bytes, ranges, split_words,
                                  utf8, windows)
+from marketlens.workers import share_package
 
 BLOCK_IDS = 128
 SHARD_BYTES = 8_000_000
@@ -71,30 +72,32 @@ def drop_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
 
     Phrases are told apart by 64-bit hashes between blocks and by their words within one.
     """
+    share_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(16, size // SHARD_BYTES)
     width = np.uint64((1 << 64) // shards + 1)
     block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS).cast("long"), F.lit(_LAST_BLOCK))
-    blocks = docs.withColumn("_block", block)
+    block_name = free_name(docs, "block")
+    blocks = docs.withColumn(block_name, block)
 
     def send(rows: pa.Table) -> pa.Table:
         hashes = np.unique(_phrases(rows.column("text"), n)[-1])
         shard, start = np.unique(hashes // width, return_index=True)
         ends = np.append(start, len(hashes))[1:]
-        return pa.table({"_block": pa.array([rows.column("_block")[0].as_py()] * len(shard), pa.int64()),
+        return pa.table({"block": pa.array([rows.column(block_name)[0].as_py()] * len(shard), pa.int64()),
                          "shard": pa.array(shard.astype(np.int32)),
                          "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(start, ends)], pa.binary())})
 
     def answer(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(h, np.uint64) for h in rows.column("hashes").to_pylist()]
         sizes = [len(s) for s in sent]
-        block = np.repeat(rows.column("_block").to_numpy(), sizes)
+        block = np.repeat(rows.column("block").to_numpy(), sizes)
         hashes = np.concatenate(sent)
         order = np.lexsort((block, hashes))
         earlier = np.zeros(len(hashes), bool)
         earlier[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
         bits = [np.packbits(e).tobytes() for e in np.split(earlier, np.cumsum(sizes)[:-1])]
-        return pa.table({"_block": rows.column("_block"), "shard": rows.column("shard"),
+        return pa.table({"block": rows.column("block"), "shard": rows.column("shard"),
                          "size": pa.array(sizes, pa.int32()), "earlier": pa.array(bits, pa.binary())})
 
     schema = schema_with(docs, "n_words long, n_removed long")
@@ -135,7 +138,7 @@ def drop_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
         new = {"text": text, "n_words": pa.array(np.diff(words.offsets)), "n_removed": pa.array(removed)}
         return pa.table({name: new[name] if name in new else rows.column(name) for name in schema.fieldNames()})
 
-    grouped = blocks.groupBy("_block")
-    answers = (grouped.applyInArrow(send, "_block long, shard int, hashes binary")
-               .groupBy("shard").applyInArrow(answer, "_block long, shard int, size int, earlier binary"))
-    return grouped.cogroup(answers.groupBy("_block")).applyInArrow(remove, schema)
+    grouped = blocks.groupBy(block_name)
+    answers = (grouped.applyInArrow(send, "block long, shard int, hashes binary")
+               .groupBy("shard").applyInArrow(answer, "block long, shard int, size int, earlier binary"))
+    return grouped.cogroup(answers.groupBy("block")).applyInArrow(remove, schema)

@@ -104,6 +104,17 @@ def span_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * back[start], 1) + (end - start).astype(np.uint64)
 
 
+def placed_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A second 64-bit hash of every span. Each value is mixed with its place in the span first, so
+    spans that ``span_hash`` confuses, as it may if they repeat one pattern, differ here."""
+    size = end - start
+    place = ranges(np.zeros(len(size), np.int64), size).astype(np.uint64)
+    sums = np.zeros(size.sum() + 1, np.uint64)
+    np.cumsum(mix(values[ranges(start, size)] + place * np.uint64(_INVERSE), 2), dtype=np.uint64, out=sums[1:])
+    ends = np.cumsum(size)
+    return mix(sums[ends] - sums[ends - size], 3)
+
+
 #: A random-looking value per byte, so that similar bytes give unrelated sums.
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 7)
 
