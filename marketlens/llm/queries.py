@@ -6,13 +6,14 @@ The tables ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels`
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (common_lines, decontamination, grades, languages, near_copies, neighbours,
-                            piece_tokenizer, repeated_passages, token_counts, web_archive)
+from marketlens.llm import (clusters, common_lines, decontamination, grades, languages, near_copies, neighbours,
+                            packing, piece_tokenizer, ranked_search, repeated_passages, token_counts, web_archive)
 from marketlens.sources.store import session_store
 
 
@@ -119,3 +120,28 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
                         decontamination.contaminated(0.05).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 ids."""
+    docs = table(spark, folder, "documents")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), length=2048, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    index = ranked_search.index_documents(table(spark, folder, "documents"))
+    return ranked_search.search(index, table(spark, folder, "benchmark"), k=10)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with the spread of the cluster and of all."""
+    found = clusters.cluster_vectors(table(spark, folder, "embeddings"), k=40, rounds=5, size=64, scale=256)
+    digests = [(k, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+               for k, centroid in enumerate(found.centroids.tolist())]
+    spread = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.vectors.select(F.sum("distance")).scalar()
+    return (found.vectors.join(F.broadcast(spread), "cluster")
+            .join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), "centroid_sha256"))
