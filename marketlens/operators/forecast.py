@@ -18,7 +18,9 @@ series is bounded by the trading calendar.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -166,6 +168,44 @@ def forecast(history: DataFrame, periods: int = 60, freq: str = "D", mode: str =
     return rows.groupBy("stock").applyInPandas(_forecaster(mode == "multiplicative", z), FORECAST_SCHEMA)
 
 
+def backtest_cutoffs(first: dt.date, last: dt.date, horizon: int = 60, step: int = 180, least: int = 365) -> list[dt.date]:
+    """``horizon`` days before the last date, then every ``step`` days back, as long as ``least`` days
+    of history come before."""
+    days = range(horizon, (last - first).days - least + 1, step)
+    return [last - dt.timedelta(days=d) for d in days]
+
+
+def forecast_backtest(closes: DataFrame, cutoffs: Sequence[dt.date], horizon: int = 60, min_dates: int = 100,
+                      interval: float = 0.8) -> DataFrame:
+    """What the additive forecast said at each cutoff about the ``horizon`` days that followed.
+
+    ``closes`` has one close for each stock and date. At a cutoff, every stock with ``min_dates`` closes
+    up to it is fitted to those alone. One row for each later close in reach: stock, cutoff, ds, close,
+    naive (the last close before), yhat, yhat_lower and yhat_upper. A stock's series is sent to one task
+    once, where it is refitted for all cutoffs.
+    """
+    share_package(closes.sparkSession)
+    z = NormalDist().inv_cdf(0.5 + interval / 2)
+    ends = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        day, close = pdf["day"].to_numpy(float), pdf["close"].to_numpy(float)
+        parts = [pd.DataFrame(columns=["stock", "cutoff", "ds", "close", "naive", "yhat", "yhat_lower", "yhat_upper"])]
+        for end in ends:
+            known, ahead = int(np.searchsorted(day, end, "right")), int(np.searchsorted(day, end + horizon, "right"))
+            if min_dates <= known < ahead:
+                fit = _fit_series(day[:known], close[:known], day[known:ahead], False, z)
+                parts.append(pd.DataFrame({
+                    "stock": pdf["stock"].iloc[0], "cutoff": end, "ds": day[known:ahead].astype(int), "close": close[known:ahead],
+                    "naive": close[known - 1], "yhat": fit["yhat"], "yhat_lower": fit["lower"], "yhat_upper": fit["upper"]}))
+        return pd.concat(parts[1:] or parts)
+
+    found = (closes.select("stock", F.unix_date("date").alias("day"), "close").groupBy("stock").applyInPandas(
+        run, "stock string, cutoff int, ds int, close double, naive double, yhat double, yhat_lower double, yhat_upper double"))
+    return found.withColumns({"cutoff": F.date_from_unix_date("cutoff"), "ds": F.date_from_unix_date("ds")})
+
+
 def forecast_components(fc: DataFrame) -> DataFrame:
     """Effects of a forecast as rows: trend per date, weekly effect per weekday, yearly effect
     per day of year (means over the forecast's dates)."""

@@ -123,6 +123,19 @@ def daily_closes(history: DataFrame) -> DataFrame:
                                                 F.count(F.lit(1)).alias("_rows"))
 
 
+def adjusted_closes(bars: DataFrame) -> DataFrame:
+    """One row per (stock, date) of landed bars: the greatest positive adjusted close as ``close``; a
+    row without one counts with its close. NaN is missing."""
+    price = F.coalesce(nan_to_null("adj_close"), nan_to_null("close"))
+    return (bars.where(price > 0).groupBy("stock", "date").agg(F.max(price).alias("close")))
+
+
+def close_returns(closes: DataFrame) -> DataFrame:
+    """Each close over the stock's previous one, less 1, as ``ret``; null on the first date."""
+    before = F.lag("close").over(Window.partitionBy("stock").orderBy("date"))
+    return closes.select("stock", "date", (F.col("close") / before - 1).alias("ret"))
+
+
 def future_dates(history: DataFrame, periods: int = 60, freq: str = "D") -> DataFrame:
     """Each stock's distinct history dates, then ``periods`` further dates after its last:
     calendar days ('D') or Monday-to-Friday days ('B', holidays not skipped)."""

@@ -8,6 +8,7 @@ Tables kept in a store:
 
 - ``price_history``: the loaded bars, partitioned by load; a retried load replaces its
   own partition, so it adds nothing and repairs a half-written one.
+- ``price_history_by_month``: the history that repairs keep complete, partitioned by month.
 - ``trend_results``: fitted trends, one partition per model run.
 - ``universe``, ``attributes``, ``ratings``, ``holders``, ``outcomes``: replaced snapshots.
 - ``stage/...``: hand-over tables between steps.
@@ -27,6 +28,7 @@ from marketlens.sources.store import TableStore
 from marketlens.sources.tables import export_csv
 
 HISTORY_TABLE = "price_history"
+MONTHLY_HISTORY = "price_history_by_month"
 RESULTS_TABLE = "trend_results"
 TREND_DAYS = 60
 MIN_ROWS = 5000
@@ -86,6 +88,20 @@ def load_run(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFr
     return read_history(store).where(F.col("refresh_date") == ts)
 
 
+def repair_history(store: TableStore, bars: DataFrame) -> DataFrame:
+    """Repairs the monthly history from all landed ``bars``; returns the bars that it put in.
+
+    Only months that hold a repaired bar are written anew. What goes into them is staged first, so a
+    repair that is stopped can be run again, and one more repair finds nothing to do.
+    """
+    history = store.read(MONTHLY_HISTORY, schemas.HISTORY)
+    repairs = store.save_stage(loads.find_repairs(history, bars), "repairs")
+    month = F.trunc("date", "month")
+    changed = history.join(F.broadcast(repairs.select(month.alias("month")).distinct()), month == F.col("month"), "left_semi")
+    store.replace_months(store.save_stage(loads.repaired_history(changed, repairs), "repaired_months"), MONTHLY_HISTORY)
+    return repairs
+
+
 # ---------------------------------------------------------------- trend run
 
 def _window(history: DataFrame, as_of: dt.date | None, days: int) -> DataFrame:

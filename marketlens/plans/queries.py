@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
-from marketlens.operators import correlation, forecast, quality, ratings, screens, series, smoothing, stats, trends
+from marketlens.operators import correlation, forecast, peers, quality, ratings, screens, series, smoothing, stats, trends
 from marketlens.operators.ranking import distributed_rank
-from marketlens.plans import jobs
+from marketlens.plans import jobs, trend_backtest
 from marketlens.sources import feeds, loads, schemas
 from marketlens.sources.store import session_store
 from marketlens.sources.tables import Landed, export_json, read_json
@@ -94,6 +94,13 @@ def build_universe(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_universe_job(landed(spark, folder).listings, store, store.path("export/universe_csv"))
 
 
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars that the nightly loads lost or left outdated; the repaired history is written as a table."""
+    store = session_store(spark, "repair_history")
+    store.replace_months(history(spark, folder), jobs.MONTHLY_HISTORY)
+    return jobs.repair_history(store, landed(spark, folder).price_bars)
+
+
 def ingest_universe_prices(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.ingest_universe_prices(landed(spark, folder).price_bars, universe(spark, folder))
 
@@ -169,15 +176,25 @@ def trend_model(spark: SparkSession, folder: str) -> DataFrame:
                                 session_store(spark, "trend_model"), RUN_TS)
 
 
-def trend_model_scaled_gate(spark: SparkSession, folder: str, share: float = 0.9) -> DataFrame:
-    """The nightly trend run with a gate that fits the data's size: the last date must have more
-    bars than ``share`` times the median of the window's dates."""
+def trend_model_scaled_gate(spark: SparkSession, folder: str, share: float = 0.9, as_of: dt.date | None = None,
+                            days: int = jobs.TREND_DAYS, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The nightly trend run with a gate that fits the data's size: the window's last date must have more
+    bars than ``share`` times the median of its dates. The window ends at ``as_of``, by default at the
+    history's greatest date."""
     h = history(spark, folder)
-    as_of = jobs.greatest_date(h)
-    window = h if as_of is None else trends.trailing_window(h, as_of, jobs.TREND_DAYS)
+    as_of = as_of or jobs.greatest_date(h)
+    window = h if as_of is None else trends.trailing_window(h, as_of, days)
     usual = window.groupBy("date").count().agg(F.median("count")).first()[0] or 0
     return jobs.trend_model_job(h, universe_one(spark, folder), session_store(spark, "trend_model_scaled_gate"),
-                                RUN_TS, as_of, min_rows=share * usual)
+                                run_ts, as_of, days, min_rows=share * usual)
+
+
+def backtest_trend_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how the strong rising trends did in the month after they were picked."""
+    store = session_store(spark, "backtest_trend_picks")
+    loaded = store.save_stage(history(spark, folder), "history")
+    closes = series.adjusted_closes(landed(spark, folder).price_bars)
+    return trend_backtest.backtest_trend_picks(loaded, closes, universe_one(spark, folder))
 
 
 def trend_two_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,6 +486,11 @@ def top_correlated(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.top_correlated(benchmark_correlation(spark, folder), universe_one(spark, folder), 25)
 
 
+def closest_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stocks whose daily returns move most like each stock's own."""
+    return peers.closest_peers(series.close_returns(series.adjusted_closes(landed(spark, folder).price_bars)))
+
+
 def price_long_format(spark: SparkSession, folder: str) -> DataFrame:
     return series.to_long(moving_average(spark, folder))
 
@@ -500,6 +522,13 @@ def forecast_multiplicative(spark: SparkSession, folder: str) -> DataFrame:
                              train_before=FORECAST_TRAIN_BEFORE)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The 60-day forecasts at several past cutoffs beside the closes that followed."""
+    closes = series.adjusted_closes(landed(spark, folder).price_bars)
+    first, last = closes.agg(F.min("date"), F.max("date")).first()
+    return forecast.forecast_backtest(closes, forecast.backtest_cutoffs(first, last) if first else [])
+
+
 def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_components(forecast_additive(spark, folder))
 

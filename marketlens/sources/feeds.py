@@ -7,11 +7,15 @@ case-folded: tickers, firms and grade labels compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import nan_to_null, parse_money, parse_percent
-from marketlens.sources.schemas import HISTORY_COLUMNS
+from marketlens.sources.schemas import HISTORY_COLUMNS, LISTINGS
+from marketlens.sources.tables import read_csv
 
 MIN_MARKET_CAP = 1_000_000.0
 
@@ -45,6 +49,13 @@ def build_universe(listings: DataFrame, min_cap: float = MIN_MARKET_CAP) -> Data
                     F.col("exchange").alias("se")))
 
 
+def read_listings(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """The listings of the exchanges' screener files: ``files`` maps each exchange to its CSV path."""
+    columns = StructType([f for f in LISTINGS.fields if f.name != "exchange"])
+    parts = [read_csv(spark, path, columns).withColumn("exchange", F.lit(exchange)) for exchange, path in files.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def one_per_symbol(universe: DataFrame) -> DataFrame:
     """One universe row per symbol: the greatest market_cap, then se ascending.
 

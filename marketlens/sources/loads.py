@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import is_weekday, market_date
+from marketlens.functions.columns import is_weekday, market_date, nan_to_null
 from marketlens.sources.schemas import HISTORY_COLUMNS
 
 
@@ -90,6 +90,36 @@ def load_status(history: DataFrame, run_ts: dt.datetime, zone: str = "America/Ne
             .withColumn("status", status))
 
 
+def find_repairs(history: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars that the history lacks or has in an outdated version, from all landed deliveries.
+
+    Of all deliveries of one (stock, se, date), the best has a close, then the greatest refresh_date,
+    volume, close, open, high and low; missing values rank last. NaN is missing and comes out as null. A
+    row is 'missing' if the history has nothing for its key, and 'revised' if none of what it has equals
+    the best one in prices and volume.
+
+    Equal versions are combined first, so no key's deliveries are ever gathered in one place.
+    """
+    key, prices = ["stock", "se", "date"], ["open", "high", "low", "close"]
+
+    def versions(df: DataFrame, delivered: F.Column, held: bool) -> DataFrame:
+        return df.select(*key, *[nan_to_null(c).alias(c) for c in prices], "volume", delivered.alias("refresh_date"), F.lit(held).alias("held"))
+
+    both = versions(bars, F.col("refresh_date"), False).union(versions(history, F.lit(None).cast("timestamp"), True))
+    both = both.groupBy(*key, *prices, "volume").agg(F.max("refresh_date").alias("refresh_date"), F.max("held").alias("held"))
+    order = F.struct(F.col("close").isNotNull().alias("priced"), "refresh_date", "volume", "close", "open", "high", "low", "held")
+    best = both.groupBy(*key).agg(F.max(F.when(F.col("refresh_date").isNotNull(), order)).alias("best"), F.max("held").alias("known"))
+    status = F.when(F.col("known"), "revised").otherwise("missing")
+    return (best.where("best is not null and not best.held")
+            .select(*key, status.alias("status"), *[f"best.{c}" for c in (*prices, "volume", "refresh_date")]))
+
+
+def repaired_history(history: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The history with all rows of each repaired (stock, se, date) replaced by the one best row."""
+    return (history.join(repairs.select("stock", "se", "date"), ["stock", "se", "date"], "left_anti").select(*HISTORY_COLUMNS)
+            .unionByName(repairs.select(*HISTORY_COLUMNS)))
+
+
 def load_duplicates(history: DataFrame, batch: DataFrame) -> DataFrame:
     """(stock, date) pairs held by more than one row across the history and an incoming run."""
     both = history.select("stock", "date").unionByName(batch.select("stock", "date"))

@@ -1,11 +1,12 @@
 """Where jobs keep their tables: snapshots, run-partitioned histories and stage tables.
 
-A ``TableStore`` is a folder on shared storage. Three write disciplines cover every table:
+A ``TableStore`` is a folder on shared storage. Four write disciplines cover every table:
 
 - ``replace_snapshot``: the whole table is replaced in one overwrite (universe, attributes,
   ratings, holders, outcomes).
 - ``append_run``, ``append_part``: rows of each model run or load go to a partition of their own
   with dynamic partition overwrite, so a retried one replaces its own rows and never doubles them.
+- ``replace_months``: a repair rewrites only the months that hold a changed row.
 - ``save_stage``: a job hands a table to the next step; reading it back also cuts lineage.
 
 ``session_store`` places a fresh store under the cluster's ``spark.checkpoint.dir`` (read from
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 RUN_KEY = "run_key"
 PART_KEY = "load_part"
+MONTH_KEY = "bar_month"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -80,6 +82,11 @@ class TableStore:
         its rows, so a retried or half-written load ends complete and nothing is doubled."""
         self._replace_partitions(df.withColumn(PART_KEY, F.lit(part)), name, PART_KEY)
 
+    def replace_months(self, df: DataFrame, name: str, date: str = "date") -> None:
+        """Writes rows to their months' partitions. Each month in ``df`` replaces what the table had for
+        it; other months aren't touched."""
+        self._replace_partitions(df.withColumn(MONTH_KEY, F.date_format(date, "yyyy-MM")), name, MONTH_KEY)
+
     def _replace_partitions(self, df: DataFrame, name: str, key: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(self.path(name)))

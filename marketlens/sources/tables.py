@@ -7,7 +7,8 @@ the declared schema, so a drifted file fails loudly instead of changing column t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.sources import schemas
 
@@ -31,15 +32,33 @@ class Landed:
         raise AttributeError(name)
 
 
+#: Keeps every character of a text: white space, quotes, backslashes, commas and line breaks.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def tidy_header(name: str) -> str:
+    """A column name as in the declared schemas: '% Change' is pct_change, 'Last Sale' last_sale."""
+    return "_".join(name.replace("%", " pct ").split()).lower()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header row. Only the empty field is NULL, so the symbol 'NA' stays a string."""
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "")
-            .option("mode", "FAILFAST").csv(path))
+    """The columns of ``schema`` from CSV files with a header row, which may name them in any order.
+
+    Headers are matched after ``tidy_header``. Other columns of the files are left out, and those that
+    they lack are NULL. An empty field is NULL; all other text stays as it is, so 'NA' is a string. A
+    field that doesn't fit its declared type is an error.
+    """
+    header = [tidy_header(c) for c in spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).columns]
+    declared = {f.name: f for f in schema.fields}
+    found = StructType([declared.get(name, StructField(f"{name}_{k}", StringType())) for k, name in enumerate(header)])
+    rows = spark.read.schema(found).options(**CSV_OPTIONS, multiLine=True, nullValue="", mode="FAILFAST").csv(path)
+    return rows.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Writes a result table as CSV files with a header row, replacing the folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Writes a result table as CSV files with a header row, replacing the folder. ``read_csv`` gives
+    all text back unchanged, only empty text as NULL."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True).csv(path)
 
 
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
