@@ -92,8 +92,9 @@ def build_shard(ids: np.ndarray, doc: np.ndarray, term: np.ndarray, count: np.nd
             "peak_count": count[best], "peak_length": lengths[doc[best]], "data": data}
 
 
-def index_documents(docs: DataFrame) -> DataFrame:
-    """An index of ``docs`` (doc_id, text), a row for each shard, kept below the checkpoint folder.
+def index_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """An index of ``docs`` (doc_id, text), a row for each shard of about ``shard_bytes`` of text, kept
+    below the checkpoint folder.
 
     Terms are runs of ASCII letters and digits and of non-ASCII characters, A-Z lower-cased. Documents
     without terms and those with a null doc_id are left out. Rows with equal doc_id are documents of
@@ -118,7 +119,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
             parts.append((np.asarray(piece.column("doc_id"))[some].astype(np.int64), number[doc[new]], term[new],
                           np.diff(np.append(new, len(doc))), lengths[some]))
             rows, held = rows + int(some.sum()), held + len(words.hash) * 8
-            if held > SHARD_BYTES:
+            if held > shard_bytes:
                 yield shard(parts)
                 parts, held, rows = [], 0, 0
         if rows:

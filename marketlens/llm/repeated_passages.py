@@ -22,6 +22,7 @@ from marketlens.workers import share_package
 
 BLOCK_IDS = 128
 SHARD_BYTES = 8_000_000
+MAX_SYMBOLS = 1_000_000
 _LAST_BLOCK = 1 << 62
 
 
@@ -32,11 +33,12 @@ def _phrases(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray, Wo
     return data, offsets, words, *windows(words, n)
 
 
-def _symbols(words: Words) -> str:
-    """The words as one string, a character for each distinct word."""
-    code = np.unique(words.hash, return_inverse=True)[1].astype(np.uint32) + 1
-    if len(code) and code.max() >= 0x10F000:
-        raise ValueError("too many distinct words in one block of documents")
+def _symbols(words: Words, used: np.ndarray) -> str:
+    """The words as one string: a character for each distinct word of those at ``used``, another one
+    for all other words."""
+    known = np.unique(words.hash[used])
+    at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+    code = np.where(known[at] == words.hash, at + 1, 0).astype(np.uint32)
     code[code >= 0xD800] += 0x800  # no surrogates
     return code.astype("<u4").tobytes().decode("utf-32-le")
 
@@ -45,8 +47,13 @@ def _occurrences(words: Words, first: np.ndarray, owner: np.ndarray, age: np.nda
     """First words of all phrases in rows of a greater age than the phrase's owner.
 
     ``first`` and ``owner`` give a place where each recurring phrase stands, and the age of the
-    oldest row that has it."""
-    text = _symbols(words)
+    oldest row that has it. An automaton takes so many phrases that there is a character for each of
+    their words."""
+    most = MAX_SYMBOLS // n
+    if len(first) > most:
+        parts = [slice(k, k + most) for k in range(0, len(first), most)]
+        return np.concatenate([_occurrences(words, first[p], owner[p], age, n) for p in parts])
+    text = _symbols(words, ranges(first, np.full(len(first), n)))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for at, value in zip(first.tolist(), owner.tolist(), strict=True):
         automaton.add_word(text[at:at + n], value)

@@ -49,3 +49,10 @@ def test_repeated_rows_count_as_one_document(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_common_lines(docs, filter_bits=1 << 20).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = spark.createDataFrame([(k, "same\nown" + str(k)) for k in range(3)], "doc_id long, text string").selectExpr(
+        "*", "'a' as _id", "'b' as id", "'c' as drop", "'d' as _drop")
+    rows = drop_common_lines(docs, min_docs=3).collect()
+    assert {(r.text, r._id, r.id, r.drop, r._drop) for r in rows} == {(f"own{k}", "a", "b", "c", "d") for k in range(3)}

@@ -38,7 +38,7 @@ def found_by(df):
 
 
 @pytest.mark.parametrize("shard_bytes", [3_000, 16_000_000])
-def test_search_equals_scoring_every_document(spark, monkeypatch, shard_bytes):
+def test_search_equals_scoring_every_document(spark, shard_bytes):
     """Made-up texts: words of every frequency, many copies, long documents, no words, no text."""
     random = np.random.default_rng(5)
     words = [f"w{i}" for i in range(200)] + ["Été", "ABC", "x1"]
@@ -46,9 +46,8 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, shard_bytes):
     docs = [(i, " ".join(random.choice(words, int(random.integers(1, 60)), p=chance / chance.sum()))) for i in range(700)]
     docs += [(1000 + i, "w5 w17 W90, abc") for i in range(300)] + [(2000, None), (2001, " .,"), (2002, "w1 " * 70_000 + "w3")]
     items = [(i, " ".join(random.choice(words, 12))) for i in range(25)] + [(50, "abc w90"), (51, None), (52, "unknown"), (53, "w0"), (54, "")]
-    monkeypatch.setattr(ranked_search, "SHARD_BYTES", shard_bytes)
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as terms", "2 as ids")
-    index = ranked_search.index_documents(df.repartition(4))
+    index = ranked_search.index_documents(df.repartition(4), shard_bytes)
     asked = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 as doc_id")
     wanted = plain_search(docs, items)
     assert found_by(ranked_search.search(index, asked)) == wanted

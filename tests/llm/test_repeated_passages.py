@@ -1,9 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from marketlens.llm import repeated_passages
 from marketlens.llm.repeated_passages import drop_repeated_passages
+from marketlens.llm.text import WHITE_SPACE, split_words, utf8
 
 
 def brute_force(docs, n):
@@ -44,3 +48,26 @@ def test_odd_rows(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y z"), (None, "x y z")]
     got = [tuple(r) for r in drop_repeated_passages(spark.createDataFrame(rows, schema), 3).collect()]
     assert sorted(map(str, got)) == sorted(map(str, [(1, "a b c", 3, 0)] * 2 + [(None, "", 3, 3)] + [(None, "x y z", 3, 0)] * 2))
+
+
+def test_blocks_with_more_words_than_characters_keep_all_results(spark):
+    """Made-up texts with 1.3 million different words, of which the second repeats a stretch of the first."""
+    first = [f"w{i}" for i in range(1_300_000)]
+    docs = spark.createDataFrame([(1, " ".join(first)), (2, "a b " + " ".join(first[500_000:500_100]) + " c")], "doc_id long, text string")
+    found = repeated_passages.drop_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [0, 100] and found[1].text == "a b c"
+
+
+def test_phrases_are_dealt_to_several_automata(monkeypatch):
+    words = split_words(*utf8(pa.array(["a b c d e f g h i", "x a b c d", "e f g y g h i"])), ~WHITE_SPACE)
+    first, owner, age = np.arange(7), np.ones(7, np.int64), np.array([1, 2, 3])
+    whole = repeated_passages._occurrences(words, first, owner, age, 3)
+    monkeypatch.setattr(repeated_passages, "MAX_SYMBOLS", 6)
+    parts = repeated_passages._occurrences(words, first, owner, age, 3)
+    assert sorted(parts) == sorted(whole) == [10, 11, 14, 18]
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x a b c")], "doc_id long, text string").selectExpr("*", "'kept' as _block", "'too' as block")
+    found = drop_repeated_passages(docs, n=3).orderBy("doc_id").collect()
+    assert [(r.text, r._block, r.block) for r in found] == [("a b c d", "kept", "too"), ("x", "kept", "too")]
