@@ -7,11 +7,14 @@ Column profiles are one wide aggregate (one pass, partial aggregation) followed
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from marketlens.functions.columns import is_missing, nan_to_null
+from marketlens.operators.trends import is_complete
 
 PRICE_NUMERIC = ["open", "high", "low", "close", "adj_close", "volume"]
 
@@ -101,3 +104,20 @@ def sample_symbols(universe: DataFrame, n: int = 25, seed: int = 42) -> DataFram
     top = symbols.withColumn("_key", key).orderBy("_key", "symbol").limit(n)
     w = Window.orderBy("_key", "symbol")
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), "symbol")
+
+
+def universe_coverage(universe: DataFrame, history: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Which listed symbols have bars, and which stocks with bars are listed; matched by exact text.
+
+    One row for each symbol or stock: listed, status, and bars, first_date and last_date of its
+    complete history rows. The status is 'no bars', 'active' if the last date is ``since`` or later (by
+    default a week before the last complete row of all), else 'inactive'.
+    """
+    dated = F.when(is_complete(), F.col("date"))
+    both = (universe.select(F.col("symbol").alias("stock"), F.lit(None).cast("date").alias("date"), F.lit(True).alias("listed"))
+            .union(history.select("stock", dated, F.lit(False))))
+    found = both.where("stock is not null").groupBy("stock").agg(
+        F.max("listed").alias("listed"), F.count("date").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    start = F.lit(since) if since else F.date_sub(history.select(F.max(dated)).scalar(), 7)
+    status = F.when(F.col("bars") == 0, "no bars").when(F.col("last_date") >= start, "active").otherwise("inactive")
+    return found.select("stock", "listed", status.alias("status"), "bars", "first_date", "last_date")

@@ -8,6 +8,7 @@ displayed 0.80 passes 0.8 even when the fit was 0.796.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from marketlens.functions.columns import (fill_label, finite_or_null, first_vali
 from marketlens.functions.distributions import slope_p_value_udf
 from marketlens.operators.joins import with_company
 from marketlens.operators.ranking import distributed_rank, rank_rows, top_k
+from marketlens.workers import share_package
 
 ROUNDED = ["r_squared", "coef", "p_value", "start_price", "end_price", "growth_rate"]
 
@@ -105,6 +107,7 @@ def series_trends(history: DataFrame, universe_one: DataFrame, start: dt.date, a
                   momentum_rows: int = 30) -> DataFrame:
     """Per stock over [start, as_of]: a dense-rank trend fit over rows with a close, first and
     last valid close, row count and recent momentum, in one partitioning by stock."""
+    share_package(history.sparkSession)
     df = history.where(F.col("date").between(F.lit(start), F.lit(as_of)))
     df = df.select("stock", "date", "se", nan_to_null("close").alias("close"))
     by_date = Window.partitionBy("stock").orderBy("date", "se", "close")
@@ -150,3 +153,31 @@ def short_list(trends: DataFrame, kind: str, min_records: int = 100) -> DataFram
         raise ValueError(f"unknown portfolio kind {kind!r}")
     out = rank_rows(trends.where(cond), F.col("wt_coef").desc(), F.col("stock").asc())
     return out.select(*SHORT_LIST_COLUMNS)
+
+
+def screen_pages(trends: DataFrame, page_rows: int = 10) -> DataFrame:
+    """(page, position, stock) of the trends that pass the default screen on their displayed values,
+    best weighted slope first, in pages of ``page_rows``."""
+    shown = threshold_screen(trend_report(trends)).select("stock")
+    ranked = distributed_rank(trends.join(shown, "stock", "left_semi").select("stock", "wt_coef"),
+                              F.desc_nulls_last("wt_coef"), F.asc("stock"), name="position")
+    return ranked.select(F.ceil(F.col("position") / page_rows).alias("page"), F.col("position").cast("long").alias("position"), "stock")
+
+
+def price_lines(history: DataFrame, pages: DataFrame, stocks: Sequence[str] | None = None, page: int | None = None,
+                windows: Sequence[int] = (60, 360)) -> DataFrame:
+    """Closes of the picked stocks over each of the trailing ``windows`` of days, with whole-number closes.
+
+    Picked are ``stocks``, by default all of the screen's ``pages``, on one ``page`` or all. A stock that
+    isn't on the screen has no page or position. A bar of the shorter window comes again in the longer.
+    """
+    if stocks is not None:
+        picked = history.sparkSession.createDataFrame([(s,) for s in set(stocks)], "stock string")
+        pages = picked.join(pages, "stock", "left")
+    if page is not None:
+        pages = pages.where(F.col("page") == page)
+    last, close = history.select(F.max("date")).scalar(), nan_to_null("close")
+    days = F.explode(F.array(*map(F.lit, windows))).alias("days")
+    lines = history.join(pages, "stock").select("page", "position", "stock", days, "date", close.alias("close"))
+    return (lines.where(F.col("date") >= F.date_sub(last, F.col("days")))
+            .withColumn("close_rounded", round_even("close", 0)))

@@ -49,14 +49,19 @@ def completeness_gate(window: DataFrame, min_rows: int, by: Sequence[str] = ())
     return gate.withColumn("passed", F.col("rows_on_last_date") > F.lit(min_rows))
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Drops rows with NULL in any history column or NaN in any price."""
+def is_complete() -> Column:
+    """Whether a history row has all its columns, and no NaN among its prices."""
     cond = F.lit(True)
     for c in HISTORY_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     for c in PRICE_COLUMNS:
         cond = cond & ~F.isnan(c)
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Drops rows with NULL in any history column or NaN in any price."""
+    return df.where(is_complete())
 
 
 def drop_negative_series(df: DataFrame, keys: Sequence[str] = ("stock",), value: str = "close") -> DataFrame:

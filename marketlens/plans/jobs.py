@@ -210,12 +210,15 @@ def refresh_side_feeds(store: TableStore, payloads: DataFrame, rating_events: Da
 def nightly_refresh(store: TableStore, batch: DataFrame, run_ts: dt.datetime, universe_one: DataFrame,
                     payloads: DataFrame, rating_events: DataFrame, holder_positions: DataFrame,
                     days: int = TREND_DAYS, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The scheduled job for one run: load, side feeds, gate, clean, fit, append.
+    """The scheduled job for one run: status, load, side feeds, gate, clean, fit, append.
 
-    The load keeps bars dated after the history's last date, on whatever weekday the run falls, so
-    an up-to-date history stays as it is. Returns the model run's rows (none when the gate fails). Rerunning for the same run stamp
+    The load's status is checked first and kept in the table ``load_status``. The load keeps bars dated
+    after the history's last date, on whatever weekday the run falls, so an up-to-date history stays
+    as it is. Returns the model run's rows (none when the gate fails). Rerunning for the same run stamp
     rewrites identical partitions and snapshots, so it returns the same rows and adds nothing.
     """
+    earlier = read_history(store).where(F.col("refresh_date") < F.lit(run_ts).cast("timestamp"))
+    store.replace_snapshot(loads.load_status(earlier, run_ts), "load_status")
     load_run(store, batch, run_ts)
     refresh_side_feeds(store, payloads, rating_events, holder_positions)
     history = read_history(store).where(F.col("refresh_date") <= F.lit(run_ts).cast("timestamp"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
-from marketlens.operators import correlation, forecast, peers, quality, ratings, screens, series, smoothing, stats, trends
+from marketlens.operators import (correlation, events, forecast, peers, quality, ratings, screens, series, smoothing,
+                                  stats, trends)
 from marketlens.operators.ranking import distributed_rank
 from marketlens.plans import jobs, trend_backtest
 from marketlens.sources import feeds, loads, schemas
@@ -243,6 +244,11 @@ def price_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.price_series(h, as_of, 360)
 
 
+def dashboard_price_lines(spark: SparkSession, folder: str, stocks: list[str] | None = None, page: int | None = None) -> DataFrame:
+    """Price lines over 60 and 360 days of the picked stocks, by default all of the ranked screen."""
+    return screens.price_lines(history(spark, folder), screens.screen_pages(trend_model_scaled_gate(spark, folder)), stocks, page)
+
+
 def strong_trends(spark: SparkSession, folder: str) -> DataFrame:
     return screens.strong_trends(results_history(spark, folder))
 
@@ -314,6 +320,11 @@ def describe_series_length(spark: SparkSession, folder: str) -> DataFrame:
     return stats.describe(series_coverage(spark, folder), "rows")
 
 
+def universe_coverage(spark: SparkSession, folder: str, since: dt.date | None = None) -> DataFrame:
+    """Which listed stocks trade, which stopped, and which have no bars or no listing."""
+    return quality.universe_coverage(universe(spark, folder), history(spark, folder), since)
+
+
 def sample_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sample_symbols(universe(spark, folder), 25, 42)
 
@@ -468,6 +479,22 @@ def period_growth(spark: SparkSession, folder: str) -> DataFrame:
     return _ranked_growth(series.period_growth(history(spark, folder)))
 
 
+def consensus_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the monthly consensus on a stock came true within one, two and three months."""
+    closes = series.adjusted_closes(landed(spark, folder).price_bars)
+    growth = session_store(spark, "consensus_accuracy").save_stage(
+        events.consensus_growth(consensus(spark, folder), closes), "growth")
+    return events.consensus_accuracy(growth)
+
+
+def rating_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices moved around rating actions, day by day and net of the benchmark."""
+    closes = series.adjusted_closes(landed(spark, folder).price_bars)
+    paths = session_store(spark, "rating_reactions").save_stage(
+        events.reaction_paths(rating_snapshot(spark, folder), closes, BENCHMARK), "paths")
+    return events.rating_reactions(paths)
+
+
 def index_member_growth(spark: SparkSession, folder: str) -> DataFrame:
     members = landed(spark, folder).index_members.select(F.col("symbol").alias("stock")).distinct()
     h = history(spark, folder).join(members, "stock", "left_semi")
