@@ -10,6 +10,7 @@ to fill the gaps in others. Documents then find their places by their rank among
 from __future__ import annotations
 
 import heapq
+import string
 from collections.abc import Iterator
 from itertools import chain, count
 from typing import NamedTuple
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.frames import free_name
-from marketlens.llm.piece_tokenizer import CACHED_PARTS, read_model
+from marketlens.llm.piece_tokenizer import read_model
 from marketlens.llm.text import WHITE_SPACE, pieces, ranges, split_words, utf8
 from marketlens.sources.store import session_store
 from marketlens.workers import share_package
 
 _PART_BITS = 33
+CACHED_WORDS = 1_000_000
+LETTERS = string.ascii_letters
 
 
 class WordTokenizer:
@@ -36,35 +39,57 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(data)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.size = np.zeros(0, np.int64)
+        normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.letters_whole = bool(normaliser and splitter and normaliser.normalize_str(LETTERS) == LETTERS.lower() and [
+            part for part, _ in splitter.pre_tokenize_str(LETTERS.lower())] == [LETTERS.lower()])
+        self.known = np.zeros(0, np.uint64)  # hashes of encoded words, sorted
+        self.uses = self.first = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Drops the words that were met in one piece only."""
+        kept = self.uses > 1
+        self.ids = self.ids[ranges(self.first[kept], self.size[kept])]
+        self.known, self.size = self.known[kept], self.size[kept]
+        self.first, self.uses = np.cumsum(self.size) - self.size, np.ones(len(self.size), np.int64)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. If the file only lower-cases words of ASCII letters and never splits
+        them, they go to its model directly, which is several times faster."""
+        model = self.tokenizer.model
+        found = [[t.id for t in model.tokenize(w.lower())] if self.letters_whole and w.isascii() and w.isalpha()
+                 else None for w in words]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        encoded = self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)
+        for k, e in zip(others, encoded, strict=True):
+            found[k] = e.ids
+        return found
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = self._encode(words)
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.known, keys)
+        self.known, self.uses = np.insert(self.known, at, keys), np.insert(self.uses, at, 0)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids per text); a null is an empty text."""
         data, offsets = utf8(texts)
         words = split_words(data, offsets, ~WHITE_SPACE)
-        keys, at, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_PARTS:
-            self._clear()
-        keys = keys.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
+        keys, where, back = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        new = where[np.append(self.known, 0)[np.searchsorted(self.known, keys)] != keys]
+        if len(new):
             raw = data.tobytes()
-            self.known.update(zip([keys[k] for k in new], count(len(self.known))))
-            parts = [raw[a:b].decode() for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
-        part = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
-        size = self.size[part]
-        first = np.cumsum(self.size) - self.size
+            self._learn(words.hash[new], [raw[a:b].decode() for a, b in zip(words.start[new].tolist(), words.end[new].tolist(), strict=True)])
+        part = np.searchsorted(self.known, keys)
+        self.uses[part] += 1
+        size = self.size[part][back]
         ends = np.concatenate([[0], np.cumsum(size)])
-        return self.ids[ranges(first[part], size)], np.diff(ends[words.offsets])
+        return self.ids[ranges(self.first[part][back], size)], np.diff(ends[words.offsets])
 
 
 _loaded: dict[int, WordTokenizer] = {}
