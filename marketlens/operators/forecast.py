@@ -161,9 +161,9 @@ def forecast(history: DataFrame, periods: int = 60, freq: str = "D", mode: str =
     """
     share_package(history.sparkSession)
     hist = history if train_before is None else history.where(F.col("date") < F.lit(train_before))
-    closes = daily_closes(hist).select("stock", F.col("date").alias("ds"), F.col("close").alias("y"))
-    dates = future_dates(hist, periods, freq)
-    rows = dates.join(closes, ["stock", "ds"], "left").select("stock", "ds", "y", "is_future")
+    closes = daily_closes(hist)
+    ahead = future_dates(closes, periods, freq).where("is_future").select("stock", "ds", F.lit(None).cast("double").alias("y"), "is_future")
+    rows = closes.select("stock", F.col("date").alias("ds"), F.col("close").alias("y"), F.lit(False).alias("is_future")).union(ahead)
     z = NormalDist().inv_cdf(0.5 + interval / 2)
     return rows.groupBy("stock").applyInPandas(_forecaster(mode == "multiplicative", z), FORECAST_SCHEMA)
 
