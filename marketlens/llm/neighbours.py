@@ -95,6 +95,25 @@ def search(forest: Forest, sizes: np.ndarray, query: np.ndarray, wanted: int) ->
     return reached
 
 
+def needed_share(forest: Forest, sample: np.ndarray, k: int, recall: float, queries: int = 200) -> float:
+    """How many entries a query has to look at, as a multiple of the vectors, to find this share of its k
+    nearest neighbours; measured on some of the sample's vectors against all of it."""
+    leaves = leaves_of(forest, sample)
+    sizes = np.bincount(leaves.ravel(), minlength=forest.leaves)
+    looked_at = []
+    for query in np.unique(np.linspace(0, len(sample) - 1, queries).astype(int)) if len(sample) > k else []:
+        apart = ((sample - sample[query]) ** 2).sum(axis=1)
+        apart[query] = np.inf
+        nearest = np.argpartition(apart, k - 1)[:k]
+        order = search(forest, sizes, sample[query], leaves.size)
+        entries = np.full(forest.leaves, leaves.size)
+        entries[order] = np.cumsum(sizes[order])
+        looked_at.append(entries[leaves[nearest]].min(axis=1))
+    if not looked_at:
+        return float(len(forest.roots))
+    return float(np.quantile(np.concatenate(looked_at), recall)) / len(sample)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has components, all finite, and not only zeros."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -114,8 +133,8 @@ def _with_blocks(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> Da
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 1.5, trees: int = 10,
-            sample_rows: int = 20_000, leaf_share: float = 0.01, block_rows: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.98, share: float | None = None,
+            trees: int = 10, sample_rows: int = 20_000, leaf_share: float = 0.01, block_rows: int = 20_000) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) that ``queries`` picks, its k nearest others.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in double
@@ -123,10 +142,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 1.5
     not. Vectors that are null, zero or hold a null or non-finite component take no part, nor do
     those whose length isn't the most frequent one. Rows with a null vec_id take no part either.
 
-    The planes are fitted to at most ``sample_rows`` vectors, first by hash; all are indexed. A
-    query looks at leaves that hold ``share`` times as many entries as there are vectors, over
-    all ``trees``. Vectors without any structure need about 1.5 for a recall near 0.99, real
-    embeddings far less. A leaf's vectors and its queries are split into blocks of
+    The planes are fitted to at most ``sample_rows`` vectors, first by hash; all are indexed. How many
+    entries a query looks at is measured on that sample, so that it finds ``recall`` of its neighbours
+    there: the more structure the vectors have, the fewer. ``share`` sets it instead, as a multiple of
+    the vectors; see ``needed_share``. A leaf's vectors and its queries are split into blocks of
     ``block_rows``. Of equal vectors only the k + 1 with the smallest ids are kept, as no others
     can be in a result.
     """
@@ -145,7 +164,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = 1.5
                .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     classes = classes.withColumn("rep", F.col("ids")[0])
     sample = classes.orderBy(F.xxhash64("rep")).limit(sample_rows).select("embedding").toArrow()
-    forest = grow(_matrix(sample.column(0), size), trees, max(20, int(sample.num_rows * leaf_share)))
+    fitted = _matrix(sample.column(0), size)
+    forest = grow(fitted, trees, max(20, int(len(fitted) * leaf_share)))
+    share = needed_share(forest, fitted, k, recall) if share is None else share
     shared = spark.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

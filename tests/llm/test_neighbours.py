@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.neighbours import nearest
+from marketlens.llm.neighbours import grow, nearest, needed_share
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -51,3 +51,16 @@ def test_few_rows(spark):
     assert nearest(spark.createDataFrame([(1, [1.0], 0)], SCHEMA), F.lit(True)).count() == 0
     two = nearest(spark.createDataFrame([(1, [1.0], 0), (2, [3.0], 0)], SCHEMA), F.lit(True))
     assert sorted(map(tuple, two.collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
+
+
+def test_vectors_with_structure_are_searched_with_less_effort(spark):
+    """Made-up vectors in 60 tight groups, and some without any structure."""
+    random = np.random.default_rng(7)
+    grouped = random.standard_normal((60, 16))[random.integers(0, 60, 4000)] * 5 + random.standard_normal((4000, 16))
+    plain = random.standard_normal((4000, 16))
+    shares = [needed_share(grow(v, 10, 40), v, 10, 0.98) for v in (grouped, plain)]
+    assert shares[0] < 0.4 and shares[0] < shares[1] / 2
+    rows = [(i, v, 0) for i, v in enumerate(grouped.tolist())]
+    expected = brute_force(rows, lambda i: i % 100 == 0, 10)
+    found = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 100 == 0).collect()
+    assert sum(r.vec_id in {i for _, i in expected[r.query_id]} for r in found) >= 0.93 * 10 * len(expected)
