@@ -1,9 +1,9 @@
 """Joins documents whose sets of word n-grams have a high Jaccard similarity.
 
-Each document gets a MinHash signature, read as one branch in each tree of an LSH forest.
-Documents that share the prefix of a branch are candidates; prefixes are shortened from their full
-length until pairs at the threshold are found with the target recall. Candidates that hang
-together are brought together once and compared exactly, with all others of their group.
+Each document gets a MinHash signature with one branch for each of several trees. Documents that share
+the prefix of a branch are candidates. All prefixes have one length, the longest by which pairs at the
+threshold meet with the target recall, so a hash of each prefix is all that is kept. Candidates that
+hang together are brought together once and compared exactly, with all others of their group.
 """
 
 from __future__ import annotations
