@@ -10,13 +10,14 @@ under the session's shared checkpoint folder and return the table as read back.
 from __future__ import annotations
 
 import datetime as dt
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
 from marketlens.operators import (correlation, events, forecast, peers, quality, ratings, screens, series, smoothing,
-                                  stats, trends)
+                                  stats)
 from marketlens.operators.ranking import distributed_rank
 from marketlens.plans import jobs, trend_backtest
 from marketlens.sources import feeds, loads, schemas
@@ -183,9 +184,9 @@ def trend_model_scaled_gate(spark: SparkSession, folder: str, share: float = 0.9
     bars than ``share`` times the median of its dates. The window ends at ``as_of``, by default at the
     history's greatest date."""
     h = history(spark, folder)
-    as_of = as_of or jobs.greatest_date(h)
-    window = h if as_of is None else trends.trailing_window(h, as_of, days)
-    usual = window.groupBy("date").count().agg(F.median("count")).first()[0] or 0
+    bars = dict(h.groupBy("date").count().collect())  # one row for each trading date
+    as_of = as_of or max(bars, default=None)
+    usual = median([n for date, n in bars.items() if 0 <= (as_of - date).days <= days] or [0])
     return jobs.trend_model_job(h, universe_one(spark, folder), session_store(spark, "trend_model_scaled_gate"),
                                 run_ts, as_of, days, min_rows=share * usual)
 
