@@ -21,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import free_name
 from marketlens.llm.piece_tokenizer import read_model
 from marketlens.llm.text import WHITE_SPACE, pieces, ranges, split_words, utf8
 from marketlens.sources.store import session_store
