@@ -63,6 +63,20 @@ def recent_momentum(returns: DataFrame, n: int = 30) -> DataFrame:
     return ranked.groupBy("stock").agg(F.avg(F.when(F.col("_rn") <= n, F.col("pct_change"))).alias("momentum"))
 
 
+def latest_momentum(history: DataFrame, n: int = 30) -> DataFrame:
+    """(stock, momentum): the mean return over each stock's last ``n`` rows, missing closes filled forward.
+
+    Rows tied on date and exchange go by close, missing ones last. One ordering serves all steps, so
+    each stock is sorted once."""
+    order = Window.partitionBy("stock").orderBy("date", "se", F.asc_nulls_last("close"))
+    rows = history.select("stock", "date", "se", nan_to_null("close").alias("close"))
+    rows = rows.withColumns({"place": F.row_number().over(order), "filled": F.last("close", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    rows = rows.withColumn("ret", F.try_divide("filled", F.lag("filled").over(order)) - 1)
+    rows = rows.withColumn("momentum", F.avg("ret").over(order.rowsBetween(1 - n, Window.currentRow)))
+    return rows.groupBy("stock").agg(F.max_by("momentum", "place").alias("momentum"))
+
+
 def last_bars(history: DataFrame, n: int = 10) -> DataFrame:
     """Each stock's latest n rows (date descending, se ascending, refresh_date descending)."""
     w = Window.partitionBy("stock").orderBy(F.col("date").desc(), F.col("se").asc(),

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
-from marketlens.operators import (correlation, events, forecast, peers, quality, ratings, screens, series, smoothing,
-                                  stats)
+from marketlens.operators import (correlation, events, forecast, overview, peers, quality, ratings, screens, series,
+                                  smoothing, spells, stats)
 from marketlens.operators.ranking import distributed_rank
 from marketlens.plans import jobs, trend_backtest
 from marketlens.sources import feeds, loads, schemas
@@ -199,6 +199,20 @@ def backtest_trend_picks(spark: SparkSession, folder: str) -> DataFrame:
     return trend_backtest.backtest_trend_picks(loaded, closes, universe_one(spark, folder))
 
 
+def trend_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells in which each stock's 60-day trend stayed strong and rising."""
+    return spells.trend_spells(series.adjusted_closes(landed(spark, folder).price_bars))
+
+
+def stock_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One research row per listed company, from prices, trends, ratings, price targets and holders."""
+    t = landed(spark, folder)
+    loaded = session_store(spark, "stock_overview").save_stage(history(spark, folder), "history")
+    return overview.stock_overview(
+        universe_one(spark, folder), loaded, trend_model_scaled_gate(spark, folder), consensus(spark, folder),
+        feeds.ingest_attributes(t.info_payloads), feeds.latest_pull(t.holder_positions))
+
+
 def trend_two_year(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.two_year_trends(history(spark, folder), universe_one(spark, folder), RUN_TS)
 
