@@ -69,6 +69,37 @@ def monthly_consensus(snapshot: DataFrame) -> DataFrame:
     })
 
 
+def standing_ratings(events: DataFrame) -> DataFrame:
+    """(stock, firm, day, date, score): each firm's last rating of a stock on a day. Of ratings at the same
+    time the greatest score counts; unmapped labels score null and come last."""
+    last = F.max(F.struct("date", grade_score("to_grade").alias("score")))
+    return (events.groupBy("stock", "firm", utc_date("date").alias("day")).agg(last.alias("last"))
+            .select("stock", "firm", "day", "last.*"))
+
+
+def consensus_changes(standing: DataFrame) -> DataFrame:
+    """The rating days on which a stock's consensus turned, and its first one.
+
+    ``standing`` is the output of ``standing_ratings``, which may repeat a firm's day. Every firm stands by
+    its latest rating; one without a score ends the firm's earlier score. What each rating adds to or takes
+    from the sum of scores is added up along the days, so no day's set of firms is ever put together.
+    """
+    last = F.max(F.struct("date", "score"))
+    each = standing.groupBy("stock", "firm", "day").agg(last["score"].alias("score"))
+    before = F.lag("score").over(Window.partitionBy("stock", "firm").orderBy("day"))
+    each = each.withColumn("before", before)
+    moves = each.groupBy("stock", "day").agg(
+        F.sum(F.coalesce("score", F.lit(0)) - F.coalesce("before", F.lit(0))).alias("score"),
+        F.sum(flag(F.col("score").isNotNull()) - flag(F.col("before").isNotNull())).alias("firms"))
+    days = Window.partitionBy("stock").orderBy("day")
+    found = moves.select("stock", "day", F.sum("score").over(days).alias("score"), F.sum("firms").over(days).alias("firms"))
+    found = found.withColumn("grade_average", F.try_divide(F.col("score").cast("double"), F.col("firms")))
+    found = found.withColumn("grade_cat", grade_category("grade_average"))
+    found = found.withColumn("previous_cat", F.lag("grade_cat").over(days))
+    return (found.where(~F.col("grade_cat").eqNullSafe(F.col("previous_cat")))
+            .select("stock", "day", "grade_cat", "previous_cat", "grade_average", "firms"))
+
+
 def overlay_consensus(history: DataFrame, consensus: DataFrame, min_firms: int = 3) -> DataFrame:
     """Bars of rated stocks, with each month's consensus on the bar of its first rating day."""
     rated = consensus.select("stock").distinct()

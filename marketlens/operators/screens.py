@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (fill_label, finite_or_null, first_valid_at, growth,
@@ -141,17 +141,20 @@ def series_trends(history: DataFrame, universe_one: DataFrame, start: dt.date, a
     return with_company(agg, universe_one, ["name", "sector", "industry"])
 
 
-def short_list(trends: DataFrame, kind: str, min_records: int = 100) -> DataFrame:
-    """Whole-share list: end price <= 200, slope >= 0.05, R^2 >= 0.9; fractional list: end price
-    >= 200, R^2 >= 0.9. Both need >= min_records rows and positive momentum; by weighted slope."""
+def portfolio_condition(kind: str, min_records: int = 100) -> Column:
+    """Which trends a portfolio screen takes. Whole-share list: end price <= 200, slope >= 0.05, R^2 >= 0.9;
+    fractional list: end price >= 200, R^2 >= 0.9. Both need >= min_records rows and positive momentum."""
     cond = (F.col("num_records") >= min_records) & (F.col("momentum") > 0) & (F.col("r_squared") >= 0.9)
     if kind == "whole":
-        cond = cond & (F.col("end_price") <= 200) & (F.col("coef") >= 0.05)
-    elif kind == "fractional":
-        cond = cond & (F.col("end_price") >= 200)
-    else:
-        raise ValueError(f"unknown portfolio kind {kind!r}")
-    out = rank_rows(trends.where(cond), F.col("wt_coef").desc(), F.col("stock").asc())
+        return cond & (F.col("end_price") <= 200) & (F.col("coef") >= 0.05)
+    if kind == "fractional":
+        return cond & (F.col("end_price") >= 200)
+    raise ValueError(f"unknown portfolio kind {kind!r}")
+
+
+def short_list(trends: DataFrame, kind: str, min_records: int = 100) -> DataFrame:
+    """The trends that the portfolio screen of this kind takes, by weighted slope."""
+    out = rank_rows(trends.where(portfolio_condition(kind, min_records)), F.col("wt_coef").desc(), F.col("stock").asc())
     return out.select(*SHORT_LIST_COLUMNS)
 
 

@@ -19,10 +19,11 @@ from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
 from marketlens.operators import (correlation, events, forecast, overview, peers, quality, ratings, screens, series,
                                   smoothing, spells, stats)
 from marketlens.operators.ranking import distributed_rank
-from marketlens.plans import jobs, trend_backtest
+from marketlens.plans import jobs, portfolio, trend_backtest
 from marketlens.sources import feeds, loads, schemas
 from marketlens.sources.store import session_store
 from marketlens.sources.tables import Landed, export_json, read_json
+from marketlens.streaming import consensus as consensus_stream
 
 UTC = dt.timezone.utc
 RUN_TS = dt.datetime(2022, 7, 1, 1, 30, tzinfo=UTC)
@@ -502,6 +503,14 @@ def consensus_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return events.consensus_accuracy(growth)
 
 
+def stream_consensus_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a stock's standing consensus turned, from the landed ratings read as a stream."""
+    store = session_store(spark, "stream_consensus_changes")
+    source = f"{folder.rstrip('/')}/rating_events.parquet*"  # as a pattern, it may also be a single file
+    consensus_stream.stream_consensus_changes(spark, source, store, store.path("checkpoint")).awaitTermination()
+    return consensus_stream.current_changes(store)
+
+
 def rating_reactions(spark: SparkSession, folder: str) -> DataFrame:
     """How prices moved around rating actions, day by day and net of the benchmark."""
     closes = series.adjusted_closes(landed(spark, folder).price_bars)
@@ -575,6 +584,13 @@ def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_components(forecast_additive(spark, folder))
 
 
+def simulate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The value, day by day, of portfolios that trade the two short lists every month."""
+    store = session_store(spark, "simulate_portfolio")
+    closes = store.save_stage(series.adjusted_closes(landed(spark, folder).price_bars), "closes")
+    return portfolio.simulate_portfolio(history(spark, folder), closes, BENCHMARK, SHORT_LIST_START)
+
+
 # ---------------------------------------------------------------- flagship
 
 def rising_trends(spark: SparkSession, folder: str, min_rows: int = 0, k: int = 15) -> DataFrame:

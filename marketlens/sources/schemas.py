@@ -84,6 +84,14 @@ OUTCOMES = _columns(
     "end_price DOUBLE, growth_rate DOUBLE, pos_growth INT"
 )
 
+# What the consensus stream keeps: each firm's last rating of a stock on a day, and the days on which
+# the consensus turned, as the numbered batch left them.
+STANDING_RATINGS = _columns("stock STRING, firm STRING, day DATE, date TIMESTAMP, score INT")
+CONSENSUS_CHANGES = _columns(
+    "stock STRING, day DATE, grade_cat STRING, previous_cat STRING, grade_average DOUBLE, "
+    "firms BIGINT, batch BIGINT"
+)
+
 LANDED = {
     "price_bars": PRICE_BARS,
     "listings": LISTINGS,
