@@ -8,6 +8,8 @@ Tables kept in a store:
 
 - ``price_history``: the loaded bars, partitioned by load; a retried load replaces its
   own partition, so it adds nothing and repairs a half-written one.
+- ``price_history_runs``: the last date that each load run added, so that the next load doesn't
+  read the history to find where it ends.
 - ``price_history_by_month``: the history that repairs keep complete, partitioned by month.
 - ``trend_results``: fitted trends, one partition per model run.
 - ``universe``, ``attributes``, ``ratings``, ``holders``, ``outcomes``: replaced snapshots.
@@ -28,6 +30,7 @@ from marketlens.sources.store import TableStore
 from marketlens.sources.tables import export_csv
 
 HISTORY_TABLE = "price_history"
+RUNS_TABLE = "price_history_runs"
 MONTHLY_HISTORY = "price_history_by_month"
 RESULTS_TABLE = "trend_results"
 TREND_DAYS = 60
@@ -51,8 +54,23 @@ def build_universe_job(listings: DataFrame, store: TableStore, csv_path: str | N
 
 
 def append_history(store: TableStore, bars: DataFrame, part: str) -> None:
-    """Adds the kept bars of one load to the history; ``part`` names the load."""
+    """Adds the kept bars of one load to the history, and the last date of each of its runs to the table
+    of runs; ``part`` names the load. A load stopped in between is completed by its retry."""
+    run_dates(store)
     store.append_part(bars, HISTORY_TABLE, part)
+    _note_runs(store, store.read_part(HISTORY_TABLE, part, schemas.HISTORY), part)
+
+
+def _note_runs(store: TableStore, rows: DataFrame, part: str) -> None:
+    store.append_part(rows.groupBy("refresh_date").agg(F.max("date").alias("date")), RUNS_TABLE, part)
+
+
+def run_dates(store: TableStore) -> DataFrame:
+    """(refresh_date, date): the last date that each load run added, once for each of its parts. For a
+    history that is older than this table, it is made from the history first."""
+    if store.read(RUNS_TABLE, schemas.RUN_DATES).isEmpty():
+        _note_runs(store, read_history(store), "before")
+    return store.read(RUNS_TABLE, schemas.RUN_DATES)
 
 
 def replay_loads(bars: DataFrame, store: TableStore) -> DataFrame:
@@ -76,13 +94,13 @@ def read_history(store: TableStore) -> DataFrame:
 def load_run(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One nightly incremental load of the run stamped ``run_ts``.
 
-    Stages the run, reads the history's greatest date from earlier runs only, and appends
+    Stages the run, takes the history's greatest date from the table of earlier runs, and appends
     the bars dated after it. Loading the same run again replaces its own rows.
     """
     ts = F.lit(run_ts).cast("timestamp")
     staged = store.save_stage(batch.where(F.col("refresh_date") == ts).select(*schemas.HISTORY_COLUMNS),
                               "incoming_run")
-    earlier = read_history(store).where(F.col("refresh_date") < ts)
+    earlier = run_dates(store).where(F.col("refresh_date") < ts)
     kept = loads.append_new_bars(earlier, staged)
     append_history(store, kept, f"run-{run_ts:%Y%m%d%H%M%S%f}")
     return read_history(store).where(F.col("refresh_date") == ts)
@@ -217,12 +235,13 @@ def nightly_refresh(store: TableStore, batch: DataFrame, run_ts: dt.datetime, un
     as it is. Returns the model run's rows (none when the gate fails). Rerunning for the same run stamp
     rewrites identical partitions and snapshots, so it returns the same rows and adds nothing.
     """
-    earlier = read_history(store).where(F.col("refresh_date") < F.lit(run_ts).cast("timestamp"))
-    store.replace_snapshot(loads.load_status(earlier, run_ts), "load_status")
+    ts = F.lit(run_ts).cast("timestamp")
+    store.replace_snapshot(loads.load_status(run_dates(store).where(F.col("refresh_date") < ts), run_ts), "load_status")
     load_run(store, batch, run_ts)
     refresh_side_feeds(store, payloads, rating_events, holder_positions)
-    history = read_history(store).where(F.col("refresh_date") <= F.lit(run_ts).cast("timestamp"))
-    return trend_model_job(history, universe_one, store, run_ts, days=days, min_rows=min_rows)
+    as_of = greatest_date(run_dates(store).where(F.col("refresh_date") <= ts))
+    history = read_history(store).where(F.col("refresh_date") <= ts)
+    return trend_model_job(history, universe_one, store, run_ts, as_of, days, min_rows)
 
 
 # ---------------------------------------------------------------- back-test

@@ -34,6 +34,9 @@ HISTORY = _columns(
 )
 HISTORY_COLUMNS = HISTORY.fieldNames()
 
+# The last date that each load run added to the history.
+RUN_DATES = _columns("refresh_date TIMESTAMP, date DATE")
+
 LISTINGS = _columns(
     "symbol STRING, name STRING, last_sale STRING, net_change DOUBLE, pct_change STRING, "
     "market_cap DOUBLE, country STRING, ipo_year INT, volume BIGINT, sector STRING, "

@@ -82,6 +82,10 @@ class TableStore:
         its rows, so a retried or half-written load ends complete and nothing is doubled."""
         self._replace_partitions(df.withColumn(PART_KEY, F.lit(part)), name, PART_KEY)
 
+    def read_part(self, name: str, part: str, schema: StructType) -> DataFrame:
+        """The rows of one load, from its own partition."""
+        return self.read(f"{name}/{PART_KEY}={part}", schema)
+
     def replace_months(self, df: DataFrame, name: str, date: str = "date") -> None:
         """Writes rows to their months' partitions. Each month in ``df`` replaces what the table had for
         it; other months aren't touched."""

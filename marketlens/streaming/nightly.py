@@ -4,8 +4,8 @@ The source is a folder where the price feed lands the Parquet files of one load
 other. A micro-batch may hold several runs, one run, or a part of one; ``foreachBatch`` applies
 the loader's rule to it:
 
-- a run's high-water mark comes from earlier runs only (history rows with an earlier
-  ``refresh_date``), so all parts of a run get the same mark, and so does a replayed batch;
+- a run's high-water mark comes from earlier runs only, by the small table of runs that each load
+  adds to, so all parts of a run get the same mark, and so does a replayed batch;
 - runs inside one batch are applied in ``refresh_date`` order with a running mark;
 - each batch writes its rows to a partition of its own, which a replay replaces;
 - bars dated at or before the mark are late and are dropped (``withWatermark`` would not do
@@ -42,20 +42,20 @@ def load_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame
     first_run = batch.agg(F.min("refresh_date")).first()[0]
     if first_run is None:
         return None
-    earlier = jobs.read_history(store).where(F.col("refresh_date") < F.lit(first_run))
+    earlier = jobs.run_dates(store).where(F.col("refresh_date") < F.lit(first_run))
     kept = loads.load_history(batch, jobs.greatest_date(earlier))
     jobs.append_history(store, kept, part=f"batch-{batch_id}")
     # The as-of dates need the whole run, also what came with earlier batches.
-    last_dates = jobs.read_history(store).select("refresh_date", "date")
-    runs = jobs.model_runs(last_dates.unionByName(batch.select("refresh_date", "date")))
+    runs = jobs.model_runs(jobs.run_dates(store).unionByName(batch.select("refresh_date", "date")))
     return runs.join(batch.select(F.col("refresh_date").alias("model_date")).distinct(), "model_date", "left_semi")
 
 
 def refit_batch(store: TableStore, runs: DataFrame, universe_one: DataFrame,
                 days: int = jobs.TREND_DAYS, min_rows: int = jobs.MIN_ROWS) -> None:
     """Refits the trailing window after every run of a batch and appends the model runs."""
-    last_run = runs.agg(F.max("model_date")).first()[0]
+    last_run, first_end = runs.agg(F.max("model_date"), F.min("as_of")).first()
     history = jobs.read_history(store).where(F.col("refresh_date") <= F.lit(last_run))
+    history = history.where(F.col("date") >= F.date_sub(F.lit(first_end), days))  # no window begins before
     fits = jobs.fit_model_runs(history, runs, universe_one, days, min_rows)
     store.append_run(fits, jobs.RESULTS_TABLE, "model_date")
 

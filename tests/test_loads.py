@@ -70,6 +70,20 @@ def test_append_new_bars_and_rerun_adds_nothing(spark):
     assert total == loads.load_history(df).count()
 
 
+def test_a_load_takes_the_last_date_from_the_table_of_runs(spark, monkeypatch):
+    df = landed(spark)
+    store = session_store(spark, "test-run-dates")
+    store.append_part(loads.load_history(df.where(F.col("refresh_date") < F.lit(R3))), jobs.HISTORY_TABLE, "older")
+    for run in (R3, R4):  # the history is older than its table of runs
+        jobs.load_run(store, df, run)
+    want = loads.load_history(df)
+    assert sorted(map(key, jobs.read_history(store).collect())) == sorted(map(key, want.collect()))
+    ends = want.groupBy("refresh_date").agg(F.max("date"))
+    assert sorted(jobs.run_dates(store).collect()) == sorted(ends.collect())
+    monkeypatch.setattr(jobs, "read_history", None)  # not needed any more
+    assert jobs.greatest_date(jobs.run_dates(store)) == d("2022-01-05")
+
+
 def test_empty_history_accepts_whole_run(spark):
     df = landed(spark)
     empty = loads.load_history(df.where(F.lit(False)))
