@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.grades import SELL_GRADES, TEST_GRADES
-from marketlens.operators import (correlation, events, forecast, overview, peers, quality, ratings, screens, series,
-                                  smoothing, spells, stats)
+from marketlens.operators import (correlation, events, forecast, monthly_rise, overview, peers, quality, ratings,
+                                  screens, series, smoothing, spells, stats)
 from marketlens.operators.ranking import distributed_rank
 from marketlens.plans import jobs, portfolio, trend_backtest
 from marketlens.sources import feeds, loads, schemas
@@ -584,6 +584,13 @@ def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_components(forecast_additive(spark, folder))
 
 
+def predict_monthly_rise(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's chance to rise next month, by what all stocks did up to then."""
+    closes = series.adjusted_closes(landed(spark, folder).price_bars)
+    rows = monthly_rise.stock_months(closes, consensus(spark, folder))
+    return monthly_rise.predict_monthly_rise(session_store(spark, "predict_monthly_rise").save_stage(rows, "stock_months"))
+
+
 def simulate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """The value, day by day, of portfolios that trade the two short lists every month."""
     store = session_store(spark, "simulate_portfolio")
