@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import numpy as np
@@ -5,6 +6,7 @@ import pandas as pd
 
 from marketlens.operators import peers, series
 from marketlens.plans import queries
+from marketlens.sources.store import TableStore
 
 
 def plain_peers(closes, k, min_dates):
@@ -51,3 +53,22 @@ def test_adjusted_close_comes_before_the_close(spark):
     closes = series.adjusted_closes(df)
     assert sorted((r.date.day, r.close) for r in closes.collect()) == [(2, 9.0), (3, 8.0)]
     assert [r.ret for r in series.close_returns(closes).orderBy("date").collect()] == [None, 8 / 9 - 1]
+
+
+def test_series_are_written_once_however_many_blocks(spark, tmp_path, monkeypatch):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(d) for d in range(400)]
+    moves = np.random.default_rng(5).normal(size=(24, len(days)))
+    returns = spark.createDataFrame(pd.DataFrame({
+        "stock": np.repeat([f"S{i:02}" for i in range(24)], len(days)), "date": days * 24, "ret": moves.ravel()}))
+    sizes = {}
+    for block in (24, 2):
+        store = TableStore(spark, str(tmp_path / str(block)))
+        monkeypatch.setattr(peers, "session_store", lambda *_, store=store: store)
+        assert peers.closest_peers(returns, k=1, block_stocks=block).count() == 24
+        sizes[block] = sum(f.stat().st_size for f in (tmp_path / str(block)).rglob("part-*"))
+    assert sizes[2] < 1.5 * sizes[24]
+
+
+def test_of_equal_values_the_first_are_kept():
+    row, column = peers.best_in_rows(np.array([[0.5, 0.9, 0.5, 0.5, np.nan], [np.nan] * 5]), 3)
+    assert (row.tolist(), column.tolist()) == ([0, 0, 0], [1, 0, 2])
