@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ from marketlens.workers import share_package
 Fetch = Callable[..., Iterable[tuple]]
 
 BAR_FIELDS = ["date", "open", "high", "low", "close", "volume"]
-FETCHED = ("symbol string, se string, attempts int, failed boolean, error string, "
-           "bars array<struct<date: date, open: double, high: double, low: double, close: double, volume: bigint>>")
+ANSWER = ("attempts int, failed boolean, error string, "
+          "bars array<struct<date: date, open: double, high: double, low: double, close: double, volume: bigint>>")
 
 
 class Answer(NamedTuple):
@@ -60,16 +59,16 @@ def fetch_bars(symbols: DataFrame, fetch: Fetch, store: TableStore, run_ts: dt.d
     share_package(symbols.sparkSession)
     more = [c for c in symbols.columns if c not in ("symbol", "se")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                extra = {c: getattr(row, c) for c in more}
-                answer = call_with_retries(lambda: fetch(row.symbol, row.se, start, **extra), max_attempts, pause)
-                yield pd.DataFrame([(row.symbol, row.se, *answer)], columns=["symbol", "se", *Answer._fields])
-                time.sleep(pause)
+    def run(symbol: str, se: str, *extra) -> Answer:
+        answer = call_with_retries(lambda: fetch(symbol, se, start, **dict(zip(more, extra))), max_attempts, pause)
+        time.sleep(pause)
+        return answer
 
+    # Without Arrow, rows go to Python a hundred at a time, however long the series of each are.
+    call = F.udf(run, ANSWER, useArrow=False).asNondeterministic()
     asked = symbols.dropDuplicates(["symbol", "se"]).repartition(parallel_calls, "symbol", "se")
-    fetched = store.save_stage(asked.mapInPandas(run, FETCHED), "fetched")
+    fetched = store.save_stage(asked.select("symbol", "se", call("symbol", "se", *more).alias("answer"))
+                               .select("symbol", "se", "answer.*"), "fetched")
     rows = fetched.select("symbol", "se", F.inline("bars"))
     bars = store.replace_snapshot(
         rows.withColumnRenamed("symbol", "stock").withColumn("refresh_date", F.lit(run_ts).cast("timestamp")).select(*HISTORY_COLUMNS),

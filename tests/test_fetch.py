@@ -38,3 +38,17 @@ def test_calls_stop_after_the_last_attempt():
     calls = []
     answer = call_with_retries(lambda: calls.append(1) or 1 / 0, 4, 0)
     assert (len(calls), answer.attempts, answer.failed, answer.bars) == (4, 4, True, [])
+
+
+def test_few_symbols_are_held_at_a_time(spark, tmp_path):
+    def fetch(symbol, se, start, landed=None):
+        """A made-up feed that gives the worker's memory in MB as the volume."""
+        with open("/proc/self/statm") as f:
+            return [(DAYS[0], 1.0, 1.0, 1.0, 1.0, int(f.read().split()[1]) * 4096 // 1_000_000)]
+
+    symbols = spark.range(1000).selectExpr("cast(id as string) as symbol", "'NYSE' as se")
+    series = "transform(sequence(1, 1000), i -> struct(date_add(date'2020-01-01', i) as date, id + i * 0.5D as open, i * 1.5D as close)) as landed"
+    long = spark.range(1000).selectExpr("cast(id as string) as symbol", "'NYSE' as se", series)
+    used = [fetch_bars(s, fetch, TableStore(spark, str(tmp_path / name)), dt.datetime(2022, 1, 6), pause=0, parallel_calls=1)[0]
+            .selectExpr("max(volume)").first()[0] for name, s in (("short", symbols), ("long", long))]
+    assert used[1] - used[0] < 200
