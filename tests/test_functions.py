@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 import pytest
@@ -84,3 +85,12 @@ def test_price_at_first_and_last(spark):
     row = only_null.groupBy("k").agg(C.price_at_first("v", "d").alias("f"),
                                      C.first_valid_at("v", "d").alias("fv")).first()
     assert row.f is None and row.fv == 3.0
+
+
+def test_many_p_values_converge_soon():
+    r = np.random.default_rng(3)
+    r2, n = r.random(10_000), r.integers(3, 50, 10_000)
+    start = time.process_time()
+    found = slope_p_values(r2, n)
+    assert time.process_time() - start < 3
+    assert np.allclose(found[:20], [slope_p_values(a, b) for a, b in zip(r2[:20], n[:20])], rtol=1e-10)
