@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from market_rows import bars, d, ts
 from pyspark.sql import functions as F
@@ -152,3 +153,18 @@ def test_two_year_variant_uses_dense_rank(spark):
     out = jobs.two_year_trends(bars(spark, rows), universe(spark), RUN).first()
     assert out.coef == pytest.approx(1.0) and out.r_squared == pytest.approx(1.0)
     assert out.num_records_dist == 3
+
+
+def test_window_sums_equal_sums_over_each_window():
+    r = np.random.default_rng(4)
+    day = np.sort(r.integers(100, 300, 250)).astype(np.int32)
+    close = np.where(day < 180, 7.1, r.normal(50, 20, 250))
+    sums = tr.window_sums(day, close, 60)
+    for i, last in enumerate(np.unique(day)):
+        inside = (day >= last - 60) & (day <= last)
+        x, y = np.arange(inside.sum()), close[inside]
+        got = {name: values[i] for name, values in sums.items()}
+        want = [last, len(x), x.var() * len(x), ((x - x.mean()) * (y - y.mean())).sum(), y.var() * len(x), y.min(), day[inside][0],
+                y[day[inside] == day[inside][0]].max(), y[day[inside] == last].max(), len(set(day[inside]))]
+        assert np.allclose(list(got.values()), want, atol=1e-7)
+        assert last >= 180 or got["_syy"] == 0  # flat, without any rounding
