@@ -2,8 +2,8 @@
 
 Spark groups and shuffles the points by key; each group is one series (a stock's daily
 closes or a grade's monthly hit rates, so its size is bounded by the calendar, not by the
-data volume), smoothed in NumPy inside ``applyInPandas``. Points are processed in blocks so
-memory stays at block x n.
+data volume), smoothed in NumPy inside ``applyInPandas``. Only the q nearest points of each
+point are looked at, in blocks, so memory stays bounded.
 
 At each point x: q = min(n, max(3, ceil(span * n))); dmax is the q-th smallest distance from
 x; weights are (1 - (d/dmax)^3)^3 for d < dmax; the smooth is the weighted least-squares line
@@ -21,35 +21,48 @@ from pyspark.sql import functions as F
 
 from marketlens.workers import share_package
 
-BLOCK = 512
+BLOCK = 1 << 15  # weights held at a time, few enough for a core's cache
+
+
+def nearest(x: np.ndarray, q: int) -> np.ndarray:
+    """Where the ``q`` points nearest to each of the sorted, distinct ``x`` begin; they lie side by side."""
+    low = np.maximum(np.arange(len(x)) - q + 1, 0)
+    high = np.minimum(np.arange(len(x)), len(x) - q)
+    while (low < high).any():
+        middle = (low + high) // 2
+        # The window moves right while the point behind its end is nearer than its first one.
+        right = (low < high) & (x[np.minimum(middle + q, len(x) - 1)] - x < x - x[middle])
+        low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
+    return low
 
 
 def loess(x: np.ndarray, y: np.ndarray, span: float) -> np.ndarray:
+    """The smoothed ``y`` at each of the sorted, distinct ``x``. Only a point's q nearest have a weight."""
     n = len(x)
     out = y.astype(float).copy()
     if n == 0:
         return out
     q = min(n, max(3, math.ceil(span * n)))
-    for start in range(0, n, BLOCK):
-        xs = x[start:start + BLOCK]
-        d = np.abs(xs[:, None] - x[None, :])
-        dmax = np.partition(d, q - 1, axis=1)[:, q - 1]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            u = d / dmax[:, None]
-            w = np.where(d < dmax[:, None], (1.0 - u ** 3) ** 3, 0.0)
-        sw = w.sum(axis=1)
-        positive = (w > 0).sum(axis=1)
+    begin = nearest(x, q)
+    xs, ys = (np.lib.stride_tricks.sliding_window_view(v, q) for v in (x, out.copy()))
+    rows = max(1, BLOCK // q)
+    for start in range(0, n, rows):
+        at = slice(start, start + rows)
+        dx = xs[begin[at]] - x[at, None]
+        near_y = ys[begin[at]]
+        d = np.abs(dx)
         with np.errstate(divide="ignore", invalid="ignore"):
-            xm = (w @ x) / sw
-            ym = (w @ y) / sw
-            dx = x[None, :] - xm[:, None]
-            sxx = (w * dx ** 2).sum(axis=1)
-            sxy = (w * dx * (y[None, :] - ym[:, None])).sum(axis=1)
-            fit = ym + sxy / sxx * (xs - xm)
-        ok = (positive >= 2) & (sxx > 0) & np.isfinite(fit)
-        block = out[start:start + BLOCK]
-        block[ok] = fit[ok]
-        out[start:start + BLOCK] = block
+            u = d / np.maximum(d[:, 0], d[:, -1])[:, None]
+            w = 1.0 - u * u * u
+            w = np.where(u < 1, w * w * w, 0.0)
+            sw = w.sum(axis=1)
+            xm, ym = (np.einsum("ij,ij->i", w, v) / sw for v in (dx, near_y))
+            dx -= xm[:, None]
+            wdx = w * dx
+            sxx = np.einsum("ij,ij->i", wdx, dx)
+            fit = ym - np.einsum("ij,ij->i", wdx, near_y - ym[:, None]) / sxx * xm
+        ok = ((w > 0).sum(axis=1) >= 2) & (sxx > 0) & np.isfinite(fit)
+        out[at][ok] = fit[ok]
     return out
 
 
