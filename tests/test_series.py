@@ -67,3 +67,13 @@ def test_series_coverage_and_profiles(spark):
     assert (cov.rows, cov.dates, cov.min_close, cov.max_close, cov.repeated) == (3, 2, 1.0, 2.0, True)
     prof = {r.column: r.nulls for r in quality.null_profile(hist).collect()}
     assert prof == {"open": 1, "high": 1, "low": 1, "close": 1, "adj_close": 3}
+
+
+def sorts(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count(" Sort [")
+
+
+def test_returns_sort_each_stock_once(spark, capsys):
+    rows = spark.createDataFrame([("A", "NYSE", 1.0)], "stock string, se string, close double").selectExpr("*", "date'2022-01-03' as date")
+    assert sorts(series.daily_returns(rows), capsys) == 1
