@@ -77,3 +77,12 @@ def sorts(df, capsys):
 def test_returns_sort_each_stock_once(spark, capsys):
     rows = spark.createDataFrame([("A", "NYSE", 1.0)], "stock string, se string, close double").selectExpr("*", "date'2022-01-03' as date")
     assert sorts(series.daily_returns(rows), capsys) == 1
+
+
+def test_momentum_ranks_only_rows_that_may_count(spark, capsys):
+    rows = spark.range(2000).selectExpr("'A' as stock", "'NYSE' as se", "date_add(date'2015-01-01', cast(id div 2 as int)) as date",
+                                        "cast(id as double) as close", "cast(id as double) as pct_change")
+    found = series.recent_momentum(rows, 3)
+    assert found.first().momentum == 1998
+    found.explain()
+    assert "count(1) windowspecdefinition" in capsys.readouterr().out.split("row_number", 1)[1]
