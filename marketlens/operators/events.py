@@ -17,14 +17,13 @@ from marketlens.operators.stats import exact_quantiles
 
 
 def closes_at(days: DataFrame, closes: DataFrame, later: bool = False) -> DataFrame:
-    """(stock, day, found) for each distinct (stock, day): ``found`` has the columns of ``closes`` from
-    the stock's last date up to the day or, with ``later``, its first date from the day on; null if
+    """(stock, day, found) for each distinct (stock, day): ``found`` has the other columns of ``closes``
+    from the stock's last date up to the day or, with ``later``, its first date from the day on; null if
     there is none."""
-    row = F.struct(*closes.columns)
+    row = F.struct(*[c for c in closes.columns if c != "stock"])
     both = closes.select("stock", F.col("date").alias("day"), row.alias("found"), F.lit(False).alias("asked")).unionByName(
-        days.select("stock", "day", F.lit(True).alias("asked")), allowMissingColumns=True)
-    both = both.groupBy("stock", "day").agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
-    order = Window.partitionBy("stock").orderBy(F.desc("day") if later else F.asc("day"))
+        days.select("stock", "day", F.lit(True).alias("asked")).distinct(), allowMissingColumns=True)
+    order = Window.partitionBy("stock").orderBy(F.desc("day") if later else F.asc("day"), "asked")  # a day's close comes first
     return both.withColumn("found", F.last("found", ignorenulls=True).over(order)).where("asked").drop("asked")
 
 

@@ -75,3 +75,10 @@ def test_closes_are_found_before_and_after_a_day(spark):
 
     assert found(False) == [("A", 1, None), ("A", 3, 1.5), ("A", 4, 1.5), ("A", 9, 2.5), ("B", 4, None)]
     assert found(True) == [("A", 1, 1.5), ("A", 3, 1.5), ("A", 4, 2.5), ("A", 9, None), ("B", 4, None)]
+
+
+def test_days_are_looked_up_by_one_sort_without_grouping_closes(spark, capsys):
+    closes = spark.sql("select 'A' as stock, date'2022-01-03' as date, 2.0D as close")
+    events.closes_at(spark.sql("select 'A' as stock, date'2022-01-04' as day"), closes).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Sort [") == 1 and "SortAggregate" not in plan
