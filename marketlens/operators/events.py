@@ -65,7 +65,7 @@ def reaction_paths(ratings: DataFrame, closes: DataFrame, benchmark: str, before
     needs a day -1 and a non-null action."""
     market = closes.where(F.col("stock") == benchmark).select("date", F.col("close").alias("market"))
     number = F.row_number().over(Window.partitionBy("stock").orderBy("date"))
-    traded = closes.join(market, "date").select("stock", "date", "close", "market", number.alias("number"))
+    traded = closes.join(F.broadcast(market), "date").select("stock", "date", "close", "market", number.alias("number"))
     rated = ratings.where("action is not null").select("stock", "action", utc_date("date").alias("day")).distinct()
     first = closes_at(rated.select("stock", "day"), traded, later=True)
     events = (rated.join(first, ["stock", "day"]).where(F.datediff("found.date", "day") <= most_days)

@@ -82,3 +82,15 @@ def test_days_are_looked_up_by_one_sort_without_grouping_closes(spark, capsys):
     events.closes_at(spark.sql("select 'A' as stock, date'2022-01-04' as day"), closes).explain()
     plan = capsys.readouterr().out
     assert plan.count(" Sort [") == 1 and "SortAggregate" not in plan
+
+
+def test_closes_meet_the_benchmark_without_a_shuffle_by_date(spark, capsys):
+    closes = spark.range(3).selectExpr("'A' as stock", "date_add(date'2022-01-03', cast(id as int)) as date", "2.0D as close")
+    ratings = spark.sql("select 'A' as stock, 'up' as action, timestamp'2022-01-04' as date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        events.reaction_paths(ratings, closes, "A").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(date" not in capsys.readouterr().out
