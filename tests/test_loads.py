@@ -138,3 +138,13 @@ def test_weekend_refresh_loads_and_reruns_alike(spark, monkeypatch):
             for _ in range(2)]
     assert runs[0] == runs[1] and len(runs[0]) == 1
     assert jobs.read_history(store).count() == 5 and jobs.greatest_date(jobs.read_history(store)) == d("2022-01-07")
+
+
+def test_replay_does_not_shuffle_the_bars(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        loads.load_history(bars(spark, [("2022-01-03", 5.0, "ONE", ts(2022, 1, 4))])).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in capsys.readouterr().out
