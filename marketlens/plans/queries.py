@@ -71,8 +71,9 @@ def consensus(spark: SparkSession, folder: str) -> DataFrame:
 def results_history(spark: SparkSession, folder: str, min_rows: int = jobs.MIN_ROWS) -> DataFrame:
     """Model runs a refit after every load run produces (the streamed results history), as a stored
     table: what reads it more than once doesn't fit the runs again."""
-    runs = jobs.replay_trend_runs(landed(spark, folder).price_bars, universe_one(spark, folder), min_rows=min_rows)
-    return session_store(spark, "results_history").save_stage(runs, jobs.RESULTS_TABLE)
+    bars = landed(spark, folder).price_bars
+    return jobs.save_model_runs(session_store(spark, "results_history"), loads.load_history(bars), jobs.model_runs(bars),
+                                universe_one(spark, folder), min_rows=min_rows)
 
 
 def latest_trends(spark: SparkSession, folder: str, min_rows: int = jobs.MIN_ROWS) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from marketlens.operators import ratings, series
+from marketlens.operators import ratings, series, trends
 from marketlens.plans import jobs, queries
 
 
@@ -54,3 +54,14 @@ def test_replayed_runs_use_equi_joins(spark, folder, capsys):
     bars = queries.landed(spark, folder).price_bars
     text = plan(jobs.replay_trend_runs(bars, queries.universe_one(spark, folder), min_rows=0), capsys)
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_sums_of_sliding_windows_are_not_shuffled(spark, folder, capsys):
+    dates = spark.createDataFrame([(dt.date(2022, 6, 30),)], "as_of date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to be sent to the tasks
+    try:
+        sums = trends.sliding_trend_sums(queries.history(spark, folder), dates, queries.universe_one(spark, folder), 60)
+        assert "SortMergeJoin" not in plan(sums, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

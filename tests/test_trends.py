@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import trends as tr
 from marketlens.plans import jobs
-from marketlens.sources import feeds
+from marketlens.sources import feeds, loads
 from marketlens.sources.store import session_store
 
 RUN = ts(2022, 1, 1)
@@ -147,6 +147,17 @@ def test_replayed_runs_match_per_run_fits_on_odd_rows(spark):
     assert by_run[r3.replace(tzinfo=None)] == by_run[r2.replace(tzinfo=None)] == {"UP", "FLAT", "DUP"}
 
 
+def test_saved_model_runs_equal_the_replay(spark):
+    r1, r2, r3 = ts(2022, 1, 5), ts(2022, 1, 6), ts(2022, 1, 7)
+    rows = [(f"2022-01-0{i}", float(c), stock, r1) for stock in ("UP", "OTHER") for i, c in zip(range(1, 5), [1, 3, 2, 5])]
+    # On the second run's date no stock has a close, so its window is cleaned and fitted by itself.
+    landed = bars(spark, rows + [("2022-01-05", None, "UP", r2), ("2022-01-06", 4.0, "UP", r3)])
+    saved = jobs.save_model_runs(session_store(spark, "test-runs"), loads.load_history(landed), jobs.model_runs(landed),
+                                 universe(spark), min_rows=0).collect()
+    assert set(saved) == set(jobs.replay_trend_runs(landed, universe(spark), min_rows=0).collect())
+    assert sorted((r.model_date.day, r.stock) for r in saved) == [(5, "OTHER"), (5, "UP"), (6, "OTHER"), (6, "UP"), (7, "UP")]
+
+
 def test_two_year_variant_uses_dense_rank(spark):
     rows = [("2022-01-03", 1.0, "UP", RUN), ("2022-01-03", 1.0, "UP", RUN, "NYSE"),
             ("2022-01-04", 2.0, "UP", RUN), ("2022-01-05", 3.0, "UP", RUN)]
