@@ -158,6 +158,13 @@ def test_saved_model_runs_equal_the_replay(spark):
     assert sorted((r.model_date.day, r.stock) for r in saved) == [(5, "OTHER"), (5, "UP"), (6, "OTHER"), (6, "UP"), (7, "UP")]
 
 
+def test_stocks_are_fitted_in_many_tasks(spark):
+    hist = bars(spark, [("2022-01-03", 1.0, f"S{i}", RUN) for i in range(50)])
+    dates = spark.createDataFrame([(d("2022-01-03"),)], "as_of date")
+    sums = tr.sliding_trend_sums(hist, dates, universe(spark), 60)
+    assert sums.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_two_year_variant_uses_dense_rank(spark):
     rows = [("2022-01-03", 1.0, "UP", RUN), ("2022-01-03", 1.0, "UP", RUN, "NYSE"),
             ("2022-01-04", 2.0, "UP", RUN), ("2022-01-05", 3.0, "UP", RUN)]
